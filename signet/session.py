@@ -8,6 +8,7 @@ chain of in-memory rounds does not.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ def build_session(
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -47,8 +49,16 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir`` for this session."""
+    """The shared folder named by ``spark.checkpoint.dir`` for this session.
+
+    A session in local mode without the setting gets a fresh folder of its
+    own; on a cluster the setting must name shared storage.
+    """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    if not root and required and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="signet-")
+        spark.conf.set(CHECKPOINT_KEY, root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root and required:
         raise RuntimeError(
             "signet needs a shared scratch folder: set spark.checkpoint.dir "

@@ -15,7 +15,7 @@ the session with the RocksDB state store provider.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +28,18 @@ PARSED_COLUMNS = ["path", "line_no", "src", "dst", "weight", "error"]
 
 
 def parsed_line_stream(
-    lines: DataFrame, dirs: Sequence[str] | None, weighted: Column | bool
+    lines: DataFrame,
+    dirs: Sequence[str] | None,
+    weighted: Column | bool,
+    select_lines: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Deduplicated, parsed stream of contributing lines (``PARSED_COLUMNS``)."""
-    kept = contributing_lines(lines, dirs).dropDuplicates(["path", "line_no"])
+    """Deduplicated, parsed stream of contributing lines (``PARSED_COLUMNS``).
+
+    ``select_lines`` picks the contributing lines (adding ``dir``); by default
+    the part files directly inside ``dirs``.
+    """
+    chosen = select_lines(lines) if select_lines else contributing_lines(lines, dirs)
+    kept = chosen.dropDuplicates(["path", "line_no"])
     return parse_lines(kept.select("path", "line_no", "value", "dir"), weighted).select(
         *PARSED_COLUMNS, "value"
     )
@@ -69,21 +77,26 @@ def start_edge_ingest(
     weighted_dirs: Sequence[str] | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    select_lines: Callable[[DataFrame], DataFrame] | None = None,
+    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream over Parquet line records under ``source``.
 
     ``dirs`` limits the export directories read; lines of ``weighted_dirs``
     carry a weight field, the others are read as two ids of weight 1.0.
     With ``available_now`` the stream processes what has arrived and stops.
+    ``file_glob`` limits the source files read from ``source`` by name.
     """
     reader = spark.readStream.schema(LINE_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.parquet(source)
     weighted = (
         F.col("dir").isin(list(weighted_dirs)) if weighted_dirs is not None else F.lit(True)
     )
-    parsed = parsed_line_stream(lines, dirs, weighted)
+    parsed = parsed_line_stream(lines, dirs, weighted, select_lines)
     writer = (
         parsed.writeStream.foreachBatch(_writer(edges_path, quarantine_path))
         .option("checkpointLocation", checkpoint)
