@@ -181,6 +181,21 @@ def _check_params(trials: int, alpha) -> None:
     bucket_count(alpha)
 
 
+def rounds_from_state(tedges: DataFrame, state: DataFrame, n_buckets: int) -> DataFrame:
+    """Run bucket rounds ``0 .. n_buckets-1`` from a given labelling.
+
+    ``tedges``: ``trial, bucket, src, dst, n_pos, n_neg`` (bucket of the
+    source); ``state``: ``trial, id, bucket, cluster_id``. Every round's state
+    is written to the scratch folder. Returns the final state.
+    """
+    state = materialize(state.select("trial", "id", "bucket", "cluster_id"), "labels-init")
+    for b in range(n_buckets):
+        active = tedges.where(F.col("bucket") == b)
+        moves = best_moves(cluster_gains(active, state))
+        state = materialize(apply_moves(state, moves), f"labels-b{b}")
+    return state
+
+
 def run_rounds(
     edges: DataFrame,
     seeds: list[int],
@@ -194,14 +209,18 @@ def run_rounds(
     """
     verts = vertex_set(edges) if verts is None else verts.select("id").distinct()
     tedges = materialize(trial_edges(sign_counts(edges), seeds, alpha), "trial-edges", "bucket")
-    state = materialize(initial_state(verts, seeds, alpha), "labels-init")
-    for b in range(bucket_count(alpha)):
-        active = tedges.where(F.col("bucket") == b)
-        moves = best_moves(cluster_gains(active, state))
-        state = materialize(apply_moves(state, moves), f"labels-b{b}")
+    state = rounds_from_state(tedges, initial_state(verts, seeds, alpha), bucket_count(alpha))
     return state, tedges
 
 
+def state_edges(edges: DataFrame, state: DataFrame) -> DataFrame:
+    """Per-trial pair counts bucketed by a given state's buckets of the sources."""
+    src_bucket = state.select("trial", F.col("id").alias("src"), "bucket")
+    return sign_counts(edges).join(src_bucket, "src").select(
+        "trial", "bucket", "src", "dst", "n_pos", "n_neg"
+    )
+
+
 def run_bucketed_trials(
     edges: DataFrame,
     trials: int = DEFAULT_TRIALS,

@@ -169,18 +169,22 @@ def solution_quarantine(verts: DataFrame, rows: DataFrame, key: str = KEY) -> Da
     )
 
 
-def canonical_pairs(matching: DataFrame, key: str = KEY) -> DataFrame:
+def _k(key: str | None) -> list[str]:
+    return [key] if key else []
+
+
+def canonical_pairs(matching: DataFrame, key: str | None = KEY) -> DataFrame:
     """Matched pairs with the smaller id first: ``key, src, dst``."""
     return matching.select(
-        key, F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+        *_k(key), F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     )
 
 
-def duplicate_matched_edges(matching: DataFrame, key: str = KEY) -> DataFrame:
+def duplicate_matched_edges(matching: DataFrame, key: str | None = KEY) -> DataFrame:
     """Pairs listed more than once, reversed pairs colliding: ``key, src, dst, n``."""
     return (
         canonical_pairs(matching, key)
-        .groupBy(key, "src", "dst")
+        .groupBy(*_k(key), "src", "dst")
         .agg(F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
@@ -191,76 +195,85 @@ def graph_pairs(edges: DataFrame) -> DataFrame:
     return canonical_edges(edges).select("src", "dst").distinct()
 
 
-def _marked_pairs(edges: DataFrame, matching: DataFrame, key: str) -> DataFrame:
+def _marked_pairs(edges: DataFrame, matching: DataFrame, key: str | None) -> DataFrame:
     g = graph_pairs(edges).withColumn("in_graph", F.lit(True))
     return (
         canonical_pairs(matching, key)
-        .groupBy(key, "src", "dst")
+        .groupBy(*_k(key), "src", "dst")
         .agg(F.count("*").alias("n"))
         .join(g, ["src", "dst"], "left")
-        .select(key, "src", "dst", "n", F.coalesce("in_graph", F.lit(False)).alias("in_graph"))
+        .select(*_k(key), "src", "dst", "n",
+                F.coalesce("in_graph", F.lit(False)).alias("in_graph"))
     )
 
 
-def foreign_matched_edges(edges: DataFrame, matching: DataFrame, key: str = KEY) -> DataFrame:
+def foreign_matched_edges(
+    edges: DataFrame, matching: DataFrame, key: str | None = KEY
+) -> DataFrame:
     """Distinct matched pairs that are not graph edges: ``key, src, dst``.
 
     Direction and weight are ignored; a self-pair is an edge only if the graph
     has that self-loop.
     """
-    return _marked_pairs(edges, matching, key).where(~F.col("in_graph")).select(key, "src", "dst")
+    marked = _marked_pairs(edges, matching, key)
+    return marked.where(~F.col("in_graph")).select(*_k(key), "src", "dst")
 
 
-def matching_degrees(matching: DataFrame, key: str = KEY) -> DataFrame:
+def matching_degrees(matching: DataFrame, key: str | None = KEY) -> DataFrame:
     """Rows per vertex and submission, a self-pair counting 2: ``key, id, degree``."""
     return (
-        matching.select(key, F.explode(F.array("src", "dst")).alias("id"))
-        .groupBy(key, "id")
+        matching.select(*_k(key), F.explode(F.array("src", "dst")).alias("id"))
+        .groupBy(*_k(key), "id")
         .agg(F.count("*").alias("degree"))
     )
 
 
-def overmatched_vertices(matching: DataFrame, key: str = KEY) -> DataFrame:
+def overmatched_vertices(matching: DataFrame, key: str | None = KEY) -> DataFrame:
     """Vertices a matching uses two or more times: ``key, id, degree``."""
     return matching_degrees(matching, key).where(F.col("degree") >= 2)
 
 
-def verify_matching(edges: DataFrame, matching: DataFrame, key: str = KEY) -> DataFrame:
+def verify_matching(edges: DataFrame, matching: DataFrame, key: str | None = KEY) -> DataFrame:
     """Verdict per matching: ``key, status, n_duplicate, n_foreign, n_overmatched, size``.
 
     ``status`` is ``duplicate_edge``, else ``not_subset``, else
     ``not_matching``, else ``ok``; ``size`` (rows) is null unless ``ok``.
-    Maximality is not checked.
+    Maximality is not checked. With ``key=None`` the whole input is one
+    matching and an empty one is ``ok`` with size 0.
     """
-    pair_stats = _marked_pairs(edges, matching, key).groupBy(key).agg(
+    keys = _k(key)
+    marked = _marked_pairs(edges, matching, key)
+    pair_stats = (marked.groupBy(*keys) if keys else marked.groupBy()).agg(
         F.count_if(F.col("n") > 1).alias("n_duplicate"),
         F.count_if(~F.col("in_graph")).alias("n_foreign"),
         F.sum("n").alias("n_rows"),
     )
-    vertex_stats = matching_degrees(matching, key).groupBy(key).agg(
+    degs = matching_degrees(matching, key)
+    vertex_stats = (degs.groupBy(*keys) if keys else degs.groupBy()).agg(
         F.count_if(F.col("degree") >= 2).alias("n_overmatched")
     )
     merged = combine(
-        [key],
+        keys,
         [pair_stats, vertex_stats],
         {"n_duplicate": "bigint", "n_foreign": "bigint", "n_rows": "bigint",
          "n_overmatched": "bigint"},
     )
+    z = F.lit(0)
+    filled = merged.select(
+        *keys,
+        F.coalesce("n_duplicate", z).cast("bigint").alias("n_duplicate"),
+        F.coalesce("n_foreign", z).cast("bigint").alias("n_foreign"),
+        F.coalesce("n_overmatched", z).cast("bigint").alias("n_overmatched"),
+        F.coalesce("n_rows", z).cast("bigint").alias("n_rows"),
+    )
     status = (
         F.when(F.col("n_duplicate") > 0, F.lit("duplicate_edge"))
         .when(F.col("n_foreign") > 0, F.lit("not_subset"))
         .when(F.col("n_overmatched") > 0, F.lit("not_matching"))
         .otherwise(F.lit("ok"))
     )
-    z = F.lit(0)
-    return merged.select(
-        key,
-        F.coalesce("n_duplicate", z).cast("bigint").alias("n_duplicate"),
-        F.coalesce("n_foreign", z).cast("bigint").alias("n_foreign"),
-        F.coalesce("n_overmatched", z).cast("bigint").alias("n_overmatched"),
-        F.coalesce("n_rows", z).cast("bigint").alias("n_rows"),
-    ).select(
-        key,
+    return filled.select(
+        *keys,
         status.alias("status"),
         "n_duplicate",
         "n_foreign",

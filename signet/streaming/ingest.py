@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -105,14 +106,20 @@ def start_edge_ingest(
     return writer.start()
 
 
+def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_ingested(spark: SparkSession, edges_path: str, quarantine_path: str) -> DataFrame:
     """Union of the edge and quarantine tables as ``PARSED_COLUMNS``."""
-    edges = spark.read.schema(
-        "path STRING, line_no BIGINT, src BIGINT, dst BIGINT, weight DOUBLE"
-    ).parquet(edges_path)
-    bad = spark.read.schema("path STRING, line_no BIGINT, value STRING, error STRING").parquet(
-        quarantine_path
+    edges = _table(
+        spark, edges_path, "path STRING, line_no BIGINT, src BIGINT, dst BIGINT, weight DOUBLE"
     )
+    bad = _table(spark, quarantine_path, "path STRING, line_no BIGINT, value STRING, error STRING")
     return edges.select(*PARSED_COLUMNS[:-1], F.lit(None).cast("string").alias("error")).unionByName(
         bad.select(
             "path",
