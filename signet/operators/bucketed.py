@@ -19,8 +19,9 @@ Scale notes
   ``ceil(1/alpha)`` rounds serves every trial.
 * Repeated rows are pre-aggregated into ``(src, dst, n_pos, n_neg)`` once; the
   gain of a label is a sum over these counts, so the result is unchanged.
-* The per-trial edge table is written once, partitioned by the source's
-  bucket, so each round scans only the partition of its bucket.
+* The pair counts are written once, with an array of the source's bucket
+  under each trial's seed; a round explodes only the rows whose source lies
+  in its bucket, so storage does not grow with the number of trials.
 * Every round's labels are written to the shared scratch folder, which cuts
   the lineage and keeps Catalyst's size estimates honest.
 * Hubs skew the join on ``dst`` and a giant cluster skews the relabel join on
@@ -75,6 +76,41 @@ def initial_state(
     )
 
 
+def bucketed_counts(
+    counts: DataFrame, seeds: list[int], alpha: float | Fraction = DEFAULT_ALPHA
+) -> DataFrame:
+    """Pair counts with the bucket of their source under each trial's seed.
+
+    Output: ``src, dst, n_pos, n_neg, buckets`` where ``buckets[t]`` is the
+    source's bucket in trial ``t``. The table is stored once, not once per
+    trial.
+    """
+    return counts.select(
+        "src",
+        "dst",
+        "n_pos",
+        "n_neg",
+        F.array(*[bucket_of(rank_hash("src", s), alpha) for s in seeds]).alias("buckets"),
+    )
+
+
+def active_edges(bcounts: DataFrame, bucket: int) -> DataFrame:
+    """Rows of each trial whose source lies in ``bucket``:
+    ``trial, src, dst, n_pos, n_neg``."""
+    return (
+        bcounts.select("src", "dst", "n_pos", "n_neg", F.posexplode("buckets").alias("trial", "b"))
+        .where(F.col("b") == bucket)
+        .select(F.col("trial").cast("int").alias("trial"), "src", "dst", "n_pos", "n_neg")
+    )
+
+
+def all_trial_edges(bcounts: DataFrame) -> DataFrame:
+    """Pair counts repeated for every trial: ``trial, src, dst, n_pos, n_neg``."""
+    return bcounts.select(
+        "src", "dst", "n_pos", "n_neg", F.posexplode("buckets").alias("trial", "b")
+    ).select(F.col("trial").cast("int").alias("trial"), "src", "dst", "n_pos", "n_neg")
+
+
 def trial_edges(
     counts: DataFrame, seeds: list[int], alpha: float | Fraction = DEFAULT_ALPHA
 ) -> DataFrame:
@@ -181,17 +217,17 @@ def _check_params(trials: int, alpha) -> None:
     bucket_count(alpha)
 
 
-def rounds_from_state(tedges: DataFrame, state: DataFrame, n_buckets: int) -> DataFrame:
+def rounds_from_state(active_of, state: DataFrame, n_buckets: int) -> DataFrame:
     """Run bucket rounds ``0 .. n_buckets-1`` from a given labelling.
 
-    ``tedges``: ``trial, bucket, src, dst, n_pos, n_neg`` (bucket of the
-    source); ``state``: ``trial, id, bucket, cluster_id``. Every round's state
-    is written to the scratch folder. Returns the final state.
+    ``active_of(b)`` gives the ``trial, src, dst, n_pos, n_neg`` rows whose
+    source lies in bucket ``b``; ``state``: ``trial, id, bucket, cluster_id``.
+    Every round's state is written to the scratch folder. Returns the final
+    state.
     """
     state = materialize(state.select("trial", "id", "bucket", "cluster_id"), "labels-init")
     for b in range(n_buckets):
-        active = tedges.where(F.col("bucket") == b)
-        moves = best_moves(cluster_gains(active, state))
+        moves = best_moves(cluster_gains(active_of(b), state))
         state = materialize(apply_moves(state, moves), f"labels-b{b}")
     return state
 
@@ -204,13 +240,17 @@ def run_rounds(
 ) -> tuple[DataFrame, DataFrame]:
     """Run every bucket round for the given seeds (one trial per seed).
 
-    Returns ``(labels, tedges)``: the final ``trial, id, bucket, cluster_id``
-    table and the materialised per-trial pair counts.
+    Returns ``(labels, bcounts)``: the final ``trial, id, bucket, cluster_id``
+    table and the stored pair counts with per-trial source buckets.
     """
     verts = vertex_set(edges) if verts is None else verts.select("id").distinct()
-    tedges = materialize(trial_edges(sign_counts(edges), seeds, alpha), "trial-edges", "bucket")
-    state = rounds_from_state(tedges, initial_state(verts, seeds, alpha), bucket_count(alpha))
-    return state, tedges
+    bcounts = materialize(bucketed_counts(sign_counts(edges), seeds, alpha), "pair-counts")
+    state = rounds_from_state(
+        lambda b: active_edges(bcounts, b),
+        initial_state(verts, seeds, alpha),
+        bucket_count(alpha),
+    )
+    return state, bcounts
 
 
 def state_edges(edges: DataFrame, state: DataFrame) -> DataFrame:
@@ -231,14 +271,14 @@ def run_bucketed_trials(
     """Run ``trials`` trials with seeds ``seed + t`` and score each one."""
     _check_params(trials, alpha)
     seeds = [seed + t for t in range(trials)]
-    state, tedges = run_rounds(edges, seeds, alpha, verts)
+    state, bcounts = run_rounds(edges, seeds, alpha, verts)
     labels = materialize(state.select("trial", "id", "cluster_id"), "labels-final", "trial")
     seed_rows = labels.sparkSession.range(trials).select(
         F.col("id").cast("int").alias("trial"), (F.col("id") + F.lit(seed)).alias("seed")
     )
     n_clusters = labels.groupBy("trial").agg(F.count_distinct("cluster_id").alias("n_clusters"))
     costs = (
-        seed_rows.join(listed_costs(tedges, labels), "trial", "left")
+        seed_rows.join(listed_costs(all_trial_edges(bcounts), labels), "trial", "left")
         .join(n_clusters, "trial", "left")
         .select(
             "trial",

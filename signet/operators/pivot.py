@@ -78,7 +78,8 @@ def pivot_rounds(
             raise RoundLimitError(f"pivot rounds did not finish within {max_rounds} rounds")
         rounds += 1
         blocked = live.select(F.col("v").alias("id")).distinct()
-        new_pivots = materialize(undecided.join(blocked, "id", "left_anti"), f"pivots-r{rounds}")
+        # depends only on this round's stored inputs, so it is cheap to recompute
+        new_pivots = undecided.join(blocked, "id", "left_anti")
         pivot_parts.append(new_pivots)
         covered = live.join(
             new_pivots.select(F.col("id").alias("u")), "u", "left_semi"

@@ -19,7 +19,9 @@ def one_trial_with_buckets(spark, edges, buckets):
         [(0, v, b, v) for v, b in buckets.items()], "trial INT, id BIGINT, bucket INT, cluster_id BIGINT"
     )
     tedges = bucketed.state_edges(edges, state)
-    final = bucketed.rounds_from_state(tedges, state, max(buckets.values()) + 1)
+    final = bucketed.rounds_from_state(
+        lambda b: tedges.where(f"bucket = {b}").drop("bucket"), state, max(buckets.values()) + 1
+    )
     return labels_of(final)
 
 
