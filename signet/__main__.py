@@ -42,8 +42,8 @@ def _pivot(spark: SparkSession, a) -> dict:
 
 def _verify_clustering(spark: SparkSession, a) -> dict:
     edges = read_edges(spark, a.edges)
-    rows = read_clustering(spark, a.clustering).selectExpr("'input' AS solution", "id", "cluster_id")
-    r = verify.verify_clustering(edges, graph.vertices(edges), rows).first()
+    rows = read_clustering(spark, a.clustering)
+    r = verify.verify_clustering(edges, graph.vertices(edges), rows, key=None).first()
     return {k: r[k] for k in ("status", "n_duplicate", "n_missing", "n_extra", "disagreements")}
 
 

@@ -35,15 +35,16 @@ def duplicate_assignments(rows: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
-def _listed_ids(rows: DataFrame, verts: DataFrame, key: str) -> DataFrame:
+def _listed_ids(rows: DataFrame, verts: DataFrame, key: str | None) -> DataFrame:
     """Distinct listed ``key, id`` with ``n`` rows and whether the id is a graph vertex."""
+    keys = [key] if key else []
     marked = verts.select("id", F.lit(True).alias("in_graph"))
     return (
         _non_null(rows)
-        .groupBy(key, "id")
+        .groupBy(*keys, "id")
         .agg(F.count("*").alias("n"))
         .join(marked, "id", "left")
-        .select(key, "id", "n", F.coalesce("in_graph", F.lit(False)).alias("in_graph"))
+        .select(*keys, "id", "n", F.coalesce("in_graph", F.lit(False)).alias("in_graph"))
     )
 
 
@@ -64,31 +65,37 @@ def vertex_set_mismatch(verts: DataFrame, rows: DataFrame, key: str = KEY) -> Da
     return missing.unionByName(extra)
 
 
-def clustering_checks(verts: DataFrame, rows: DataFrame, key: str = KEY) -> DataFrame:
+def _grouped(df: DataFrame, keys: list[str]):
+    return df.groupBy(*keys) if keys else df.groupBy()
+
+
+def clustering_checks(verts: DataFrame, rows: DataFrame, key: str | None = KEY) -> DataFrame:
     """Per submission: ``key, n_rows, n_null, n_duplicate, n_missing, n_extra``.
 
     Null-label rows are counted and then dropped; ``n_duplicate`` counts
     distinct ids listed more than once, ``n_missing`` graph vertices not
-    listed and ``n_extra`` distinct listed ids outside the graph.
+    listed and ``n_extra`` distinct listed ids outside the graph. With
+    ``key=None`` all rows form one submission.
     """
+    keys = [key] if key else []
     n_vertices = verts.count()
-    per_row = rows.groupBy(key).agg(
+    per_row = _grouped(rows, keys).agg(
         F.count("*").alias("n_rows"), F.count_if(F.col("cluster_id").isNull()).alias("n_null")
     )
-    per_id = _listed_ids(rows, verts, key).groupBy(key).agg(
+    per_id = _grouped(_listed_ids(rows, verts, key), keys).agg(
         F.count_if(F.col("n") > 1).alias("n_duplicate"),
         F.count_if("in_graph").alias("n_in_graph"),
         F.count_if(~F.col("in_graph")).alias("n_extra"),
     )
     merged = combine(
-        [key],
+        keys,
         [per_row, per_id],
         {"n_rows": "bigint", "n_null": "bigint", "n_duplicate": "bigint",
          "n_in_graph": "bigint", "n_extra": "bigint"},
     )
     z = F.lit(0)
     return merged.select(
-        key,
+        *keys,
         F.coalesce("n_rows", z).cast("bigint").alias("n_rows"),
         F.coalesce("n_null", z).cast("bigint").alias("n_null"),
         F.coalesce("n_duplicate", z).cast("bigint").alias("n_duplicate"),
@@ -113,29 +120,47 @@ def valid_clusterings(verts: DataFrame, rows: DataFrame, key: str = KEY) -> Data
     return rows.join(ok, key, "left_semi").select(key, "id", "cluster_id")
 
 
+def _status() -> F.Column:
+    return (
+        F.when(F.col("n_duplicate") > 0, F.lit("duplicate_vertex"))
+        .when(F.col("n_missing") + F.col("n_extra") > 0, F.lit("vertex_mismatch"))
+        .otherwise(F.lit("ok"))
+    )
+
+
 def verify_clustering(
-    edges: DataFrame, verts: DataFrame, rows: DataFrame, key: str = KEY
+    edges: DataFrame, verts: DataFrame, rows: DataFrame, key: str | None = KEY
 ) -> DataFrame:
     """Verdict per submission: ``key, status, n_duplicate, n_missing, n_extra,
     disagreements``.
 
     Every edge row is a positive edge (weights ignored). ``status`` is
     ``duplicate_vertex``, else ``vertex_mismatch``, else ``ok``; the
-    complete-graph disagreement count is null unless ``ok``.
+    complete-graph disagreement count is null unless ``ok``, and is computed
+    only for submissions that pass. With ``key=None`` all rows form one
+    submission.
     """
+    keys = [key] if key else []
     checks = clustering_checks(verts, rows, key)
-    status = (
-        F.when(F.col("n_duplicate") > 0, F.lit("duplicate_vertex"))
-        .when(F.col("n_missing") + F.col("n_extra") > 0, F.lit("vertex_mismatch"))
-        .otherwise(F.lit("ok"))
+    verdict = checks.select(*keys, _status().alias("status"), "n_duplicate", "n_missing", "n_extra")
+    if keys:
+        ok_rows = _non_null(rows).join(verdict.where(F.col("status") == "ok"), key, "left_semi")
+    else:
+        passed = verdict.first()["status"] == "ok"
+        ok_rows = _non_null(rows) if passed else _non_null(rows).limit(0)
+    scores = clustering_summary(edges, ok_rows, keys).select(
+        *keys, F.col("complete_cost").alias("disagreements")
     )
-    verdict = checks.select(key, status.alias("status"), "n_duplicate", "n_missing", "n_extra")
-    ok_rows = _non_null(rows).join(verdict.where(F.col("status") == "ok"), key, "left_semi")
-    scores = clustering_summary(edges, ok_rows, [key]).select(
-        key, F.col("complete_cost").alias("disagreements")
+    if not keys:
+        scores = scores.where(F.lit(passed))
+    merged = combine(
+        keys,
+        [verdict, scores],
+        {"status": "string", "n_duplicate": "bigint", "n_missing": "bigint", "n_extra": "bigint",
+         "disagreements": "bigint"},
     )
-    return verdict.join(scores, key, "left").select(
-        key, "status", "n_duplicate", "n_missing", "n_extra",
+    return merged.where(F.col("status").isNotNull()).select(
+        *keys, "status", "n_duplicate", "n_missing", "n_extra",
         F.when(F.col("status") == "ok", F.coalesce("disagreements", F.lit(0)))
         .cast("bigint").alias("disagreements"),
     )

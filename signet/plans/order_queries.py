@@ -38,26 +38,22 @@ def copurchase_top_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def brand_clustering_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdict and costs of labelling copurchase parts by brand number."""
+    """Verdict and costs of labelling copurchase parts by brand number:
+    ``status, n_clusters, listed_cost, complete_cost``."""
     g = copurchase(_lineitem(spark, tables_dir))
     labels = brand_clustering(read_table(spark, tables_dir, "part"), g)
-    rows = labels.select(F.lit("brand").alias("solution"), "id", "cluster_id")
-    verdict = verify.verify_clustering(g, graph.vertices(g), rows)
-    scores = metrics.clustering_summary(g, rows, ["solution"]).select(
-        "solution", "listed_cost", "complete_cost"
+    verdict = verify.verify_clustering(g, graph.vertices(g), labels, key=None)
+    passed = verdict.first()["status"] == "ok"
+    scores = metrics.clustering_summary(g, labels if passed else labels.limit(0)).select(
+        "listed_cost", "complete_cost"
     )
-    count = metrics.cluster_count(rows, ["solution"])
-    ok = F.col("status") == "ok"
-    return (
-        verdict.join(count, "solution", "left")
-        .join(scores, "solution", "left")
-        .select(
-            "status",
-            F.coalesce("n_clusters", F.lit(0)).cast("bigint").alias("n_clusters"),
-            F.when(ok, F.col("listed_cost")).cast("bigint").alias("listed_cost"),
-            F.when(ok, F.col("complete_cost")).cast("bigint").alias("complete_cost"),
-        )
+    merged = metrics.combine(
+        [],
+        [verdict.select("status"), metrics.cluster_count(labels), scores.where(F.lit(passed))],
+        {"status": "string", "n_clusters": "bigint", "listed_cost": "bigint",
+         "complete_cost": "bigint"},
     )
+    return merged.select("status", "n_clusters", "listed_cost", "complete_cost")
 
 
 def copurchase_pivot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
