@@ -32,9 +32,10 @@ Scale notes
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signet.functions.columns import bucket_count, bucket_of, is_positive, rank_hash
@@ -147,21 +148,38 @@ def cluster_gains(active_edges: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
+_TWO_64 = Decimal(2**64)
+_MAX_LONG = Decimal(2**63 - 1)
+
+
+def _dec(c) -> Column:
+    return c.cast("decimal(38,0)")
+
+
 def best_moves(gains: DataFrame) -> DataFrame:
     """Per source label, the destination with the highest gain >= 0.
 
     Ties go to the smaller destination label; a gain of 0 still moves.
     Output: ``trial, src_cluster, dst_cluster, gain``.
+
+    The choice maximises ``(gain, -dst_cluster)``. Both parts fit in one
+    decimal key, ``gain * 2^64 + (2^63 - 1 - dst_cluster)``, so a plain
+    ``max`` runs as a hash aggregate with map-side partial aggregation
+    instead of a sort-based aggregate over a struct.
     """
-    return (
+    two64 = _dec(F.lit(_TWO_64))
+    key = _dec(F.col("gain")) * two64 + (_dec(F.lit(_MAX_LONG)) - _dec(F.col("dst_cluster")))
+    best = (
         gains.where(F.col("gain") >= 0)
         .groupBy("trial", "src_cluster")
-        .agg(
-            F.min_by("dst_cluster", F.struct(-F.col("gain"), F.col("dst_cluster"))).alias(
-                "dst_cluster"
-            ),
-            F.max("gain").alias("gain"),
-        )
+        .agg(F.max(key).alias("k"))
+    )
+    low = F.pmod(F.col("k"), two64)
+    return best.select(
+        "trial",
+        "src_cluster",
+        (_dec(F.lit(_MAX_LONG)) - low).cast("bigint").alias("dst_cluster"),
+        ((F.col("k") - low) / two64).cast("bigint").alias("gain"),
     )
 
 
