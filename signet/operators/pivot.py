@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from signet.functions.columns import rank_hash
 from signet.operators.graph import positive_neighbors, vertices as vertex_set
+from signet.operators.metrics import combine
 from signet.session import materialize
 
 DEFAULT_SEED = 42
@@ -61,10 +62,14 @@ def pivot_rounds(
     seed: int = DEFAULT_SEED,
     verts: DataFrame | None = None,
     max_rounds: int = DEFAULT_MAX_ROUNDS,
+    profile: list | None = None,
 ) -> tuple[DataFrame, DataFrame, int]:
     """Find the pivots. Returns ``(pivots, arcs, rounds)``.
 
     ``pivots``: ``id, h`` of every pivot; ``arcs``: the earlier-neighbour arcs.
+    When ``profile`` is a list, each round appends one lazy DataFrame
+    ``round, new_pivots, undecided, live_arcs`` (counts after the round) read
+    from the stored round tables.
     """
     verts = vertex_set(edges) if verts is None else verts.select("id").distinct()
     ranks = materialize(verts.select("id", rank_hash("id", seed).alias("h")), "pivot-ranks")
@@ -90,21 +95,57 @@ def pivot_rounds(
             ),
             f"undecided-r{rounds}",
         )
-        if undecided.isEmpty():
+        done = undecided.isEmpty()
+        if not done:
+            keep = undecided.select("id")
+            live = materialize(
+                live.join(keep.withColumnRenamed("id", "v"), "v", "left_semi").join(
+                    keep.withColumnRenamed("id", "u"), "u", "left_semi"
+                ),
+                f"live-arcs-r{rounds}",
+            )
+        if profile is not None:
+            profile.append(_round_counts(rounds, new_pivots, undecided, None if done else live))
+        if done:
             break
-        keep = undecided.select("id")
-        live = materialize(
-            live.join(keep.withColumnRenamed("id", "v"), "v", "left_semi").join(
-                keep.withColumnRenamed("id", "u"), "u", "left_semi"
-            ),
-            f"live-arcs-r{rounds}",
-        )
     pivots = pivot_parts[0]
     for part in pivot_parts[1:]:
         pivots = pivots.unionByName(part)
     return pivots.select("id", "h"), arcs, rounds
 
 
+def _round_counts(r: int, new_pivots: DataFrame, undecided: DataFrame, live) -> DataFrame:
+    tag = F.lit(r).alias("round")
+    parts = [
+        new_pivots.agg(F.count("*").alias("new_pivots")).select(tag, "new_pivots"),
+        undecided.agg(F.count("*").alias("undecided")).select(tag, "undecided"),
+    ]
+    if live is not None:
+        parts.append(live.agg(F.count("*").alias("live_arcs")).select(tag, "live_arcs"))
+    else:
+        parts.append(parts[1].select(tag, F.lit(0).cast("bigint").alias("live_arcs")))
+    merged = combine(["round"], parts, {"new_pivots": "bigint", "undecided": "bigint", "live_arcs": "bigint"})
+    return merged.select(
+        F.col("round").cast("int"),
+        "new_pivots",
+        "undecided",
+        F.coalesce("live_arcs", F.lit(0)).cast("bigint").alias("live_arcs"),
+    )
+
+
+def round_profile(
+    edges: DataFrame, seed: int = DEFAULT_SEED, max_rounds: int = DEFAULT_MAX_ROUNDS
+) -> DataFrame:
+    """Per round of the parallel pivot method: ``round, new_pivots, undecided,
+    live_arcs`` (the last two counted after the round)."""
+    rounds: list = []
+    pivot_rounds(edges, seed, max_rounds=max_rounds, profile=rounds)
+    out = rounds[0]
+    for part in rounds[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def assign_to_pivots(pivots: DataFrame, arcs: DataFrame) -> DataFrame:
     """Each pivot labels itself; every other vertex joins its earliest pivot neighbour."""
     p = pivots.select(F.col("id").alias("u"))

@@ -50,6 +50,27 @@ def trial_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bucketed.run_bucketed_trials(signed_edges(spark, tables_dir), trials=5, seed=42).costs
 
 
+def trial_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both costs of every bucketed trial: ``trial, seed, n_clusters, largest,
+    listed_cost, quality, complete_cost, kept``.
+
+    Trials are chosen by the listed-edge cost; the complete-graph cost shows
+    whether the kept trial also wins under the verifier's measure.
+    """
+    e = signed_edges(spark, tables_dir)
+    run = bucketed.run_bucketed_trials(e, trials=5, seed=42)
+    summary = metrics.clustering_summary(e, run.labels, ["trial"])
+    return run.costs.select("trial", "seed", "kept").join(summary, "trial", "left").select(
+        "trial", "seed", "n_clusters", "largest", "listed_cost", "quality", "complete_cost", "kept"
+    )
+
+
+def pivot_round_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per round of the seed-42 parallel pivot method on the graph: new pivots,
+    undecided vertices and live arcs left, to watch the round bound."""
+    return pivot.round_profile(signed_edges(spark, tables_dir), seed=42)
+
+
 def pivot_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seed-42 pivot clustering honouring weights: ``id, cluster_id``."""
     return pivot.pivot_clustering(signed_edges(spark, tables_dir), seed=42)
@@ -179,3 +200,22 @@ BUCKET_BEST_MOVES_SQL = _FIRST_ROUND + "SELECT * FROM m"
 BUCKET_APPLY_MOVES_SQL = _FIRST_ROUND + """
 SELECT v.id, coalesce(m.dst_cluster, v.id) AS cluster_id FROM v LEFT JOIN m ON m.src_cluster = v.id
 """
+
+TRIAL_SCORECARD_SQL = bucketed_ctes(_EDGES, 5) + f"""
+, lab AS (SELECT l1.trial, e.weight, l1.cluster_id = l2.cluster_id AS same
+          FROM signed_edges e JOIN labels l1 ON l1.id = e.src
+          JOIN labels l2 ON l2.trial = l1.trial AND l2.id = e.dst),
+  sz AS (SELECT trial, cluster_id, count(*) AS n FROM labels GROUP BY trial, cluster_id),
+  st AS (SELECT trial, count(*) AS n_clusters, max(n) AS largest, sum(n * (n - 1) // 2) AS pairs
+         FROM sz GROUP BY trial),
+  le AS (SELECT trial, count(*) AS m, count(*) FILTER (WHERE same) AS m_in,
+                count(*) FILTER (WHERE same <> {POSITIVE}) AS listed,
+                count(*) FILTER (WHERE (same AND (weight IS NULL OR (NOT isnan(weight) AND weight > 0)))
+                   OR (NOT same AND weight IS NOT NULL AND NOT isnan(weight) AND weight < 0)) AS agree
+         FROM lab GROUP BY trial)
+SELECT costs.trial, costs.seed, st.n_clusters, st.largest, CAST(le.listed AS BIGINT) AS listed_cost,
+       coalesce(CAST(le.agree AS DOUBLE) / nullif(le.m, 0), 0.0) AS quality,
+       CAST(st.pairs + le.m - 2 * le.m_in AS BIGINT) AS complete_cost,
+       costs.trial = (SELECT trial FROM kept) AS kept
+FROM costs JOIN st USING (trial) JOIN le USING (trial)
+"""
