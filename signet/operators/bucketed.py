@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from signet.functions.columns import bucket_count, bucket_of, is_positive, rank_hash
 from signet.operators.graph import vertices as vertex_set
-from signet.session import materialize
+from signet.session import Stored, materialize, release, store
 
 DEFAULT_ALPHA = Fraction(2, 13)
 DEFAULT_SEED = 42
@@ -235,19 +235,22 @@ def _check_params(trials: int, alpha) -> None:
     bucket_count(alpha)
 
 
-def rounds_from_state(active_of, state: DataFrame, n_buckets: int) -> DataFrame:
+def rounds_from_state(active_of, state: DataFrame, n_buckets: int) -> Stored:
     """Run bucket rounds ``0 .. n_buckets-1`` from a given labelling.
 
     ``active_of(b)`` gives the ``trial, src, dst, n_pos, n_neg`` rows whose
     source lies in bucket ``b``; ``state``: ``trial, id, bucket, cluster_id``.
-    Every round's state is written to the scratch folder. Returns the final
-    state.
+    Every round's state is written to the scratch folder and the previous
+    round's table is deleted once the next one is stored. Returns the stored
+    final state.
     """
-    state = materialize(state.select("trial", "id", "bucket", "cluster_id"), "labels-init")
+    current = store(state.select("trial", "id", "bucket", "cluster_id"), "labels-init")
     for b in range(n_buckets):
-        moves = best_moves(cluster_gains(active_of(b), state))
-        state = materialize(apply_moves(state, moves), f"labels-b{b}")
-    return state
+        moves = best_moves(cluster_gains(active_of(b), current.df))
+        following = store(apply_moves(current.df, moves), f"labels-b{b}")
+        release(current)
+        current = following
+    return current
 
 
 def run_rounds(
@@ -255,16 +258,17 @@ def run_rounds(
     seeds: list[int],
     alpha: float | Fraction = DEFAULT_ALPHA,
     verts: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[Stored, Stored]:
     """Run every bucket round for the given seeds (one trial per seed).
 
-    Returns ``(labels, bcounts)``: the final ``trial, id, bucket, cluster_id``
-    table and the stored pair counts with per-trial source buckets.
+    Returns ``(labels, bcounts)``: the stored final ``trial, id, bucket,
+    cluster_id`` table and the stored pair counts with per-trial source
+    buckets; the caller releases them when done.
     """
     verts = vertex_set(edges) if verts is None else verts.select("id").distinct()
-    bcounts = materialize(bucketed_counts(sign_counts(edges), seeds, alpha), "pair-counts")
+    bcounts = store(bucketed_counts(sign_counts(edges), seeds, alpha), "pair-counts")
     state = rounds_from_state(
-        lambda b: active_edges(bcounts, b),
+        lambda b: active_edges(bcounts.df, b),
         initial_state(verts, seeds, alpha),
         bucket_count(alpha),
     )
@@ -290,13 +294,14 @@ def run_bucketed_trials(
     _check_params(trials, alpha)
     seeds = [seed + t for t in range(trials)]
     state, bcounts = run_rounds(edges, seeds, alpha, verts)
-    labels = materialize(state.select("trial", "id", "cluster_id"), "labels-final", "trial")
+    labels = materialize(state.df.select("trial", "id", "cluster_id"), "labels-final", "trial")
+    release(state)
     seed_rows = labels.sparkSession.range(trials).select(
         F.col("id").cast("int").alias("trial"), (F.col("id") + F.lit(seed)).alias("seed")
     )
     n_clusters = labels.groupBy("trial").agg(F.count_distinct("cluster_id").alias("n_clusters"))
     costs = (
-        seed_rows.join(listed_costs(all_trial_edges(bcounts), labels), "trial", "left")
+        seed_rows.join(listed_costs(all_trial_edges(bcounts.df), labels), "trial", "left")
         .join(n_clusters, "trial", "left")
         .select(
             "trial",
@@ -307,6 +312,7 @@ def run_bucketed_trials(
         .withColumn("kept", F.row_number().over(Window.orderBy("cost", "trial")) == 1)
     )
     costs = materialize(costs.coalesce(1), "trial-costs")
+    release(bcounts)
     best = costs.where("kept").select("trial").first()
     return TrialRun(labels=labels, costs=costs, best_trial=int(best[0]) if best else 0)
 
@@ -330,8 +336,9 @@ def bucketed_clustering(
 ) -> DataFrame:
     """One bucketed trial with ``seed``: ``id, cluster_id`` after the last bucket."""
     _check_params(1, alpha)
-    state, _ = run_rounds(edges, [seed], alpha, verts)
-    return state.select("id", "cluster_id")
+    state, bcounts = run_rounds(edges, [seed], alpha, verts)
+    release(bcounts)
+    return state.df.select("id", "cluster_id")
 
 
 def first_round(

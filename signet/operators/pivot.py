@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 
 from signet.functions.columns import rank_hash
 from signet.operators.graph import positive_neighbors, vertices as vertex_set
-from signet.operators.metrics import combine
-from signet.session import materialize
+from signet.session import Stored, materialize, release, store
 
 DEFAULT_SEED = 42
 DEFAULT_MAX_ROUNDS = 200
@@ -67,83 +66,76 @@ def pivot_rounds(
     """Find the pivots. Returns ``(pivots, arcs, rounds)``.
 
     ``pivots``: ``id, h`` of every pivot; ``arcs``: the earlier-neighbour arcs.
-    When ``profile`` is a list, each round appends one lazy DataFrame
-    ``round, new_pivots, undecided, live_arcs`` (counts after the round) read
-    from the stored round tables.
+    Each round stores its new pivots, the undecided vertices and the live arcs,
+    and deletes the previous round's undecided and live tables. When
+    ``profile`` is a list, each round appends ``(round, new_pivots,
+    undecided, live_arcs)`` counted after the round.
     """
     verts = vertex_set(edges) if verts is None else verts.select("id").distinct()
-    ranks = materialize(verts.select("id", rank_hash("id", seed).alias("h")), "pivot-ranks")
-    arcs = materialize(earlier_arcs(edges, ranks), "pivot-arcs")
-    undecided = ranks
-    live = arcs.select("v", "u")
+    undecided = store(verts.select("id", rank_hash("id", seed).alias("h")), "pivot-ranks")
+    arcs = materialize(earlier_arcs(edges, undecided.df), "pivot-arcs")
+    live_df = arcs.select("v", "u")
+    live: Stored | None = None
     pivot_parts: list[DataFrame] = []
     rounds = 0
     while True:
         if rounds >= max_rounds:
             raise RoundLimitError(f"pivot rounds did not finish within {max_rounds} rounds")
         rounds += 1
-        blocked = live.select(F.col("v").alias("id")).distinct()
-        # depends only on this round's stored inputs, so it is cheap to recompute
-        new_pivots = undecided.join(blocked, "id", "left_anti")
-        pivot_parts.append(new_pivots)
-        covered = live.join(
-            new_pivots.select(F.col("id").alias("u")), "u", "left_semi"
+        blocked = live_df.select(F.col("v").alias("id")).distinct()
+        new_pivots = store(undecided.df.join(blocked, "id", "left_anti"), f"pivots-r{rounds}")
+        pivot_parts.append(new_pivots.df)
+        covered = live_df.join(
+            new_pivots.df.select(F.col("id").alias("u")), "u", "left_semi"
         ).select(F.col("v").alias("id"))
-        undecided = materialize(
-            undecided.join(new_pivots.select("id"), "id", "left_anti").join(
+        following = store(
+            undecided.df.join(new_pivots.df.select("id"), "id", "left_anti").join(
                 covered, "id", "left_anti"
             ),
             f"undecided-r{rounds}",
         )
-        done = undecided.isEmpty()
+        done = following.df.isEmpty()
+        next_live = None
         if not done:
-            keep = undecided.select("id")
-            live = materialize(
-                live.join(keep.withColumnRenamed("id", "v"), "v", "left_semi").join(
+            keep = following.df.select("id")
+            next_live = store(
+                live_df.join(keep.withColumnRenamed("id", "v"), "v", "left_semi").join(
                     keep.withColumnRenamed("id", "u"), "u", "left_semi"
                 ),
                 f"live-arcs-r{rounds}",
             )
         if profile is not None:
-            profile.append(_round_counts(rounds, new_pivots, undecided, None if done else live))
+            profile.append((
+                rounds,
+                new_pivots.df.count(),
+                following.df.count(),
+                next_live.df.count() if next_live else 0,
+            ))
+        release(undecided)
+        if live is not None:
+            release(live)
+        undecided, live = following, next_live
         if done:
+            release(undecided)
             break
+        live_df = live.df
     pivots = pivot_parts[0]
     for part in pivot_parts[1:]:
         pivots = pivots.unionByName(part)
     return pivots.select("id", "h"), arcs, rounds
 
 
-def _round_counts(r: int, new_pivots: DataFrame, undecided: DataFrame, live) -> DataFrame:
-    tag = F.lit(r).alias("round")
-    parts = [
-        new_pivots.agg(F.count("*").alias("new_pivots")).select(tag, "new_pivots"),
-        undecided.agg(F.count("*").alias("undecided")).select(tag, "undecided"),
-    ]
-    if live is not None:
-        parts.append(live.agg(F.count("*").alias("live_arcs")).select(tag, "live_arcs"))
-    else:
-        parts.append(parts[1].select(tag, F.lit(0).cast("bigint").alias("live_arcs")))
-    merged = combine(["round"], parts, {"new_pivots": "bigint", "undecided": "bigint", "live_arcs": "bigint"})
-    return merged.select(
-        F.col("round").cast("int"),
-        "new_pivots",
-        "undecided",
-        F.coalesce("live_arcs", F.lit(0)).cast("bigint").alias("live_arcs"),
-    )
-
-
 def round_profile(
     edges: DataFrame, seed: int = DEFAULT_SEED, max_rounds: int = DEFAULT_MAX_ROUNDS
 ) -> DataFrame:
     """Per round of the parallel pivot method: ``round, new_pivots, undecided,
-    live_arcs`` (the last two counted after the round)."""
+    live_arcs`` (the last two counted after the round); one small row per
+    round."""
     rounds: list = []
     pivot_rounds(edges, seed, max_rounds=max_rounds, profile=rounds)
-    out = rounds[0]
-    for part in rounds[1:]:
-        out = out.unionByName(part)
-    return out
+    return edges.sparkSession.createDataFrame(
+        rounds, "round INT, new_pivots BIGINT, undecided BIGINT, live_arcs BIGINT"
+    )
 
 
 def assign_to_pivots(pivots: DataFrame, arcs: DataFrame) -> DataFrame:

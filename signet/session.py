@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,8 +74,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root}/signet-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` to a fresh scratch table and return a scan of it.
+_MADE: set[str] = set()
+
+
+@dataclass
+class Stored:
+    """A scratch table written by this process: its scan and its path."""
+
+    df: DataFrame
+    path: str
+
+
+def store(df: DataFrame, label: str, partition_by: str | None = None) -> Stored:
+    """Write ``df`` to a fresh scratch table and return it with its path.
 
     This cuts the lineage of iterative plans and keeps the result on shared
     storage, so a lost executor does not force recomputing earlier rounds.
@@ -85,4 +97,26 @@ def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> D
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    _MADE.add(path)
+    return Stored(spark.read.schema(df.schema).parquet(path), path)
+
+
+def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to a fresh scratch table and return a scan of it."""
+    return store(df, label, partition_by).df
+
+
+def release(stored: Stored) -> None:
+    """Delete a scratch table this process wrote, once nothing reads it.
+
+    Iterative jobs call this for a round's table after the next round is on
+    storage, so scratch space stays at about two rounds. Paths not written by
+    :func:`store` in this process are never touched.
+    """
+    if stored.path not in _MADE:
+        return
+    spark = stored.df.sparkSession
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(stored.path)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _MADE.discard(stored.path)

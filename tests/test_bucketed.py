@@ -22,7 +22,7 @@ def one_trial_with_buckets(spark, edges, buckets):
     final = bucketed.rounds_from_state(
         lambda b: tedges.where(f"bucket = {b}").drop("bucket"), state, max(buckets.values()) + 1
     )
-    return labels_of(final)
+    return labels_of(final.df)
 
 
 def test_swap_is_simultaneous(spark, edges_of):
@@ -138,3 +138,16 @@ def test_partition_count_does_not_change_result(spark, edges_of):
     a = labels_of(bucketed.best_clustering(edges_of(rows)))
     b = labels_of(bucketed.best_clustering(edges_of(rows).repartition(7)))
     assert a == b
+
+
+def test_rounds_leave_only_the_last_table(spark, edges_of):
+    from pathlib import Path
+
+    from signet.session import checkpoint_root
+
+    root = Path(checkpoint_root(spark).replace("file:", ""))
+    before = {p.name for p in root.iterdir()}
+    bucketed.bucketed_clustering(edges_of([(1, 2), (2, 3), (3, 1), (4, 5)]))
+    made = [p for p in root.iterdir() if p.name not in before]
+    assert len([p for p in made if p.name.startswith("signet-labels-")]) == 1
+    assert not [p for p in made if p.name.startswith("signet-pair-counts-")]
