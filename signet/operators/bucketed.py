@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signet.functions.columns import bucket_count, bucket_of, is_positive, rank_hash
-from signet.operators.graph import vertices as vertex_set
+from signet.operators.graph import checked_edges, vertices as vertex_set
 from signet.session import Stored, materialize, release, store
 
 DEFAULT_ALPHA = Fraction(2, 13)
@@ -265,6 +265,7 @@ def run_rounds(
     cluster_id`` table and the stored pair counts with per-trial source
     buckets; the caller releases them when done.
     """
+    edges = checked_edges(edges)
     verts = vertex_set(edges) if verts is None else verts.select("id").distinct()
     bcounts = store(bucketed_counts(sign_counts(edges), seeds, alpha), "pair-counts")
     state = rounds_from_state(

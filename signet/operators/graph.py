@@ -14,17 +14,24 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signet.functions.columns import (
-    bucket_of,
-    is_positive,
-    links,
-    rank_hash,
-    sign_of,
-)
+from signet.functions.columns import bucket_of, links, rank_hash, sign_of
 
 Keys = Sequence[str]
 
 
+def checked_edges(edges: DataFrame) -> DataFrame:
+    """The edges, failing at run time on a row with a null endpoint.
+
+    A null id cannot name a vertex, so clustering input must not hold one.
+    """
+    def check(c: str):
+        return F.when(F.col(c).isNull(), F.raise_error(F.lit(f"edge row with a null {c}"))).otherwise(
+            F.col(c)
+        ).alias(c)
+
+    return edges.select(check("src"), check("dst"), "weight")
+
+
 def vertices(edges: DataFrame) -> DataFrame:
     """Distinct endpoints of all edge rows, whatever their weight: ``id``.
 
@@ -148,8 +155,3 @@ def attach_clusters_per_key(
     return grid.join(labels, [key, "id"], "left").select(
         key, "id", F.coalesce("cluster_id", "id").alias("cluster_id")
     )
-
-
-def positive_flag(edges: DataFrame) -> DataFrame:
-    """Edges with a boolean ``pos`` column for the bucketed method."""
-    return edges.select("src", "dst", is_positive("weight").alias("pos"))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signet.functions.columns import rank_hash
-from signet.operators.graph import positive_neighbors, vertices as vertex_set
+from signet.operators.graph import checked_edges, positive_neighbors, vertices as vertex_set
 from signet.session import Stored, materialize, release, store
 
 DEFAULT_SEED = 42
@@ -71,6 +71,7 @@ def pivot_rounds(
     ``profile`` is a list, each round appends ``(round, new_pivots,
     undecided, live_arcs)`` counted after the round.
     """
+    edges = checked_edges(edges)
     verts = vertex_set(edges) if verts is None else verts.select("id").distinct()
     undecided = store(verts.select("id", rank_hash("id", seed).alias("h")), "pivot-ranks")
     arcs = materialize(earlier_arcs(edges, undecided.df), "pivot-arcs")

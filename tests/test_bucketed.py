@@ -151,3 +151,11 @@ def test_rounds_leave_only_the_last_table(spark, edges_of):
     made = [p for p in root.iterdir() if p.name not in before]
     assert len([p for p in made if p.name.startswith("signet-labels-")]) == 1
     assert not [p for p in made if p.name.startswith("signet-pair-counts-")]
+
+
+def test_null_endpoint_raises(spark):
+    import pytest
+
+    e = spark.createDataFrame([(1, None, 1.0)], "src BIGINT, dst BIGINT, weight DOUBLE")
+    with pytest.raises(Exception, match="null dst"):
+        bucketed.best_clustering(e)
