@@ -92,7 +92,7 @@ def test_empty_graph_keeps_trial_zero(spark, edges_of):
     assert [r["cost"] for r in run.costs.collect()] == [0] * 5
 
 
-def test_copurchase_fixture_values(spark, data_root):
+def test_copurchase_known_values(spark, data_root):
     li = spark.read.parquet(str(data_root / "sf0.001" / "lineitem.parquet"))
     run = bucketed.run_bucketed_trials(copurchase(li))
     costs = [r["cost"] for r in run.costs.orderBy("trial").collect()]

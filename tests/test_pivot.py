@@ -43,7 +43,7 @@ def test_round_limit_raises(spark, edges_of, monkeypatch):
     "graph,expected",
     [(copurchase, (59, 3, 398, 609)), (signed_pairs, (86, 3, 253, 480))],
 )
-def test_order_graph_fixture_values(spark, data_root, graph, expected):
+def test_order_graph_known_values(spark, data_root, graph, expected):
     li = spark.read.parquet(str(data_root / "sf0.001" / "lineitem.parquet"))
     g = graph(li)
     pivots, arcs, rounds = pivot.pivot_rounds(g)
