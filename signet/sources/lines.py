@@ -53,14 +53,27 @@ def strip_final_cr(value) -> F.Column:
     return F.regexp_replace(value, "\r$", "")
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a directory on its filesystem."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_lines(spark: SparkSession, path: str, part_files_only: bool = True) -> DataFrame:
-    """Read the text files of a directory as ``path, line_no, value``.
+    """Read a text file, or the part files of a directory, as ``path, line_no, value``.
+
+    For a directory only its top-level ``part-*`` files (not ``*.crc``) are
+    read unless ``part_files_only`` is False; a single file is read whatever
+    its name.
 
     ``line_no`` is the 1-based line number within each file. Lines of one file
     split are read in order, so the number is the split's offset in the file
     (a running sum over a small per-split table) plus the row's place in the
     split; the lines themselves are never shuffled.
     """
+    part_files_only = part_files_only and is_directory(spark, path)
     reader = spark.read
     if part_files_only:
         reader = reader.option("pathGlobFilter", "part-*")

@@ -155,3 +155,10 @@ def test_edge_lines_round_trip(spark, edges_of, tmp_path):
 
     expected = [(a, b, 1.0 if w is None else w) for a, b, w in rows]
     assert sorted(map(key, back)) == sorted(map(key, expected))
+
+
+def test_single_file_is_read_whatever_its_name(spark, tmp_path):
+    f = tmp_path / "clustering.csv"
+    f.write_bytes(b"0,1\r\n1,1\r\n2,2\r\n")
+    got = sorted(tuple(r) for r in parse.read_clustering(spark, str(f)).collect())
+    assert got == [(0, 1), (1, 1), (2, 2)]
