@@ -159,3 +159,16 @@ def test_null_endpoint_raises(spark):
     e = spark.createDataFrame([(1, None, 1.0)], "src BIGINT, dst BIGINT, weight DOUBLE")
     with pytest.raises(Exception, match="null dst"):
         bucketed.best_clustering(e)
+
+
+def test_hub_holding_a_third_of_rows(spark, edges_of):
+    import random
+
+    rng = random.Random(7)
+    n = 1500
+    rows = [(i, 0, 1.0) for i in range(1, n + 1)]
+    rows += [(rng.randint(1, n), rng.randint(1, n), rng.choice([1.0, -1.0, 0.0])) for _ in range(2 * n)]
+    expected, costs = best_of_trials(rows)
+    run = bucketed.run_bucketed_trials(edges_of(rows).repartition(6))
+    assert labels_of(run.clustering()) == expected
+    assert [r["cost"] for r in run.costs.orderBy("trial").collect()] == costs
