@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from signet.operators.graph import canonical_edges, key_values, per_key
 from signet.operators.metrics import clustering_summary, combine, degrees
+from signet.session import materialize
 
 KEY = "solution"
 
@@ -75,7 +76,9 @@ def clustering_checks(verts: DataFrame, rows: DataFrame, key: str | None = KEY)
     Null-label rows are counted and then dropped; ``n_duplicate`` counts
     distinct ids listed more than once, ``n_missing`` graph vertices not
     listed and ``n_extra`` distinct listed ids outside the graph. With
-    ``key=None`` all rows form one submission.
+    ``key=None`` all rows form one submission. The table (one row per
+    submission) is stored once, so plans that filter rows by it do not
+    repeat the checks.
     """
     keys = [key] if key else []
     n_vertices = verts.count()
@@ -94,7 +97,7 @@ def clustering_checks(verts: DataFrame, rows: DataFrame, key: str | None = KEY)
          "n_in_graph": "bigint", "n_extra": "bigint"},
     )
     z = F.lit(0)
-    return merged.select(
+    checks = merged.select(
         *keys,
         F.coalesce("n_rows", z).cast("bigint").alias("n_rows"),
         F.coalesce("n_null", z).cast("bigint").alias("n_null"),
@@ -102,6 +105,7 @@ def clustering_checks(verts: DataFrame, rows: DataFrame, key: str | None = KEY)
         (F.lit(n_vertices) - F.coalesce("n_in_graph", z)).cast("bigint").alias("n_missing"),
         F.coalesce("n_extra", z).cast("bigint").alias("n_extra"),
     )
+    return materialize(checks, "clustering-checks")
 
 
 def valid_clusterings(verts: DataFrame, rows: DataFrame, key: str = KEY) -> DataFrame:
