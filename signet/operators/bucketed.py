@@ -290,30 +290,59 @@ def run_bucketed_trials(
     alpha: float | Fraction = DEFAULT_ALPHA,
     seed: int = DEFAULT_SEED,
     verts: DataFrame | None = None,
+    batch_size: int | None = None,
 ) -> TrialRun:
-    """Run ``trials`` trials with seeds ``seed + t`` and score each one."""
+    """Run ``trials`` trials with seeds ``seed + t`` and score each one.
+
+    Trials of one batch share their rounds; ``batch_size`` (all trials by
+    default) bounds the label table at ``batch_size`` rows per vertex when
+    memory or scratch space is tight. The result does not depend on it.
+    """
     _check_params(trials, alpha)
-    seeds = [seed + t for t in range(trials)]
-    state, bcounts = run_rounds(edges, seeds, alpha, verts)
-    labels = materialize(state.df.select("trial", "id", "cluster_id"), "labels-final", "trial")
-    release(state)
-    seed_rows = labels.sparkSession.range(trials).select(
-        F.col("id").cast("int").alias("trial"), (F.col("id") + F.lit(seed)).alias("seed")
-    )
-    n_clusters = labels.groupBy("trial").agg(F.count_distinct("cluster_id").alias("n_clusters"))
-    costs = (
-        seed_rows.join(listed_costs(all_trial_edges(bcounts.df), labels), "trial", "left")
-        .join(n_clusters, "trial", "left")
-        .select(
+    batch = batch_size or trials
+    if batch < 1:
+        raise ValueError("batch_size must be at least 1")
+    label_parts: list[DataFrame] = []
+    cost_parts: list[DataFrame] = []
+    for first in range(0, trials, batch):
+        seeds = [seed + t for t in range(first, min(trials, first + batch))]
+        state, bcounts = run_rounds(edges, seeds, alpha, verts)
+        labels = materialize(
+            state.df.select((F.col("trial") + first).alias("trial"), "id", "cluster_id"),
+            "labels-final",
             "trial",
-            "seed",
-            F.coalesce("cost", F.lit(0)).cast("bigint").alias("cost"),
-            F.coalesce("n_clusters", F.lit(0)).cast("bigint").alias("n_clusters"),
         )
-        .withColumn("kept", F.row_number().over(Window.orderBy("cost", "trial")) == 1)
-    )
+        release(state)
+        tedges = all_trial_edges(bcounts.df).withColumn("trial", F.col("trial") + first)
+        part = (
+            labels.sparkSession.range(len(seeds))
+            .select(
+                (F.col("id") + first).cast("int").alias("trial"),
+                (F.col("id") + first + seed).alias("seed"),
+            )
+            .join(listed_costs(tedges, labels), "trial", "left")
+            .join(
+                labels.groupBy("trial").agg(F.count_distinct("cluster_id").alias("n_clusters")),
+                "trial",
+                "left",
+            )
+        )
+        cost_parts.append(materialize(part.coalesce(1), "trial-costs-batch"))
+        release(bcounts)
+        label_parts.append(labels)
+    costs = cost_parts[0]
+    for part in cost_parts[1:]:
+        costs = costs.unionByName(part)
+    costs = costs.select(
+        "trial",
+        "seed",
+        F.coalesce("cost", F.lit(0)).cast("bigint").alias("cost"),
+        F.coalesce("n_clusters", F.lit(0)).cast("bigint").alias("n_clusters"),
+    ).withColumn("kept", F.row_number().over(Window.orderBy("cost", "trial")) == 1)
     costs = materialize(costs.coalesce(1), "trial-costs")
-    release(bcounts)
+    labels = label_parts[0]
+    for part in label_parts[1:]:
+        labels = labels.unionByName(part)
     best = costs.where("kept").select("trial").first()
     return TrialRun(labels=labels, costs=costs, best_trial=int(best[0]) if best else 0)
 

@@ -172,3 +172,13 @@ def test_hub_holding_a_third_of_rows(spark, edges_of):
     run = bucketed.run_bucketed_trials(edges_of(rows).repartition(6))
     assert labels_of(run.clustering()) == expected
     assert [r["cost"] for r in run.costs.orderBy("trial").collect()] == costs
+
+
+def test_batches_of_trials_give_the_same_result(spark, edges_of):
+    rows = [(i % 23, (i * 7) % 29, 1.0 if i % 5 else -1.0) for i in range(120)]
+    whole = bucketed.run_bucketed_trials(edges_of(rows))
+    batched = bucketed.run_bucketed_trials(edges_of(rows), batch_size=2)
+    assert [tuple(r) for r in whole.costs.orderBy("trial").collect()] == [
+        tuple(r) for r in batched.costs.orderBy("trial").collect()
+    ]
+    assert labels_of(whole.clustering()) == labels_of(batched.clustering())
