@@ -1,6 +1,6 @@
 """Command-line jobs over text exports.
 
-    python -m signet bucketed <edges> <out_dir> [--trials 5] [--seed 42]
+    python -m signet bucketed <edges> <out_dir> [--trials 5] [--seed 42] [--batch-size N]
     python -m signet pivot <edges> <out_dir> [--seed 42]
     python -m signet verify-clustering <edges> <clustering>
     python -m signet verify-matching <edges> <matching>
@@ -29,7 +29,8 @@ from signet.sources.sinks import compact_parts
 
 def _bucketed(spark: SparkSession, a) -> dict:
     _, n_clusters = run_bucketed_job(
-        spark, read_weighted_edges(spark, a.edges), a.out_dir, trials=a.trials, seed=a.seed
+        spark, read_weighted_edges(spark, a.edges), a.out_dir, trials=a.trials, seed=a.seed,
+        batch_size=a.batch_size,
     )
     return {"n_clusters": n_clusters}
 
@@ -65,6 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("out_dir")
     b.add_argument("--trials", type=int, default=5)
     b.add_argument("--seed", type=int, default=42)
+    b.add_argument("--batch-size", type=int, default=None, help="trials that share rounds")
     b.set_defaults(run=_bucketed)
     v = sub.add_parser("pivot", help="seeded random-pivot clustering")
     v.add_argument("edges")

@@ -107,14 +107,19 @@ def bucketed_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_bucketed_job(
-    spark: SparkSession, edges: DataFrame, out_dir: str, trials: int = 5, seed: int = 42
+    spark: SparkSession,
+    edges: DataFrame,
+    out_dir: str,
+    trials: int = 5,
+    seed: int = 42,
+    batch_size: int | None = None,
 ) -> tuple[DataFrame, int]:
     """Cluster ``edges`` best-of-``trials`` and write ``id,cluster_id`` lines to
     ``out_dir`` (replaced). Returns the clustering and its number of clusters.
 
     The method is deterministic, so a rerun after a stop writes the same lines.
     """
-    run = bucketed.run_bucketed_trials(edges, trials=trials, seed=seed)
+    run = bucketed.run_bucketed_trials(edges, trials=trials, seed=seed, batch_size=batch_size)
     clustering = run.clustering()
     write_clustering(clustering, out_dir)
     n_clusters = run.costs.where("kept").select("n_clusters").first()
