@@ -188,8 +188,9 @@ def apply_moves(state: DataFrame, moves: DataFrame) -> DataFrame:
     m = moves.select(
         "trial", F.col("src_cluster").alias("cluster_id"), F.col("dst_cluster").alias("to")
     )
+    others = [c for c in state.columns if c not in ("trial", "cluster_id")]
     return state.join(m, ["trial", "cluster_id"], "left").select(
-        "trial", "id", "bucket", F.coalesce("to", "cluster_id").alias("cluster_id")
+        "trial", *others, F.coalesce("to", "cluster_id").alias("cluster_id")
     )
 
 
@@ -239,12 +240,13 @@ def rounds_from_state(active_of, state: DataFrame, n_buckets: int) -> Stored:
     """Run bucket rounds ``0 .. n_buckets-1`` from a given labelling.
 
     ``active_of(b)`` gives the ``trial, src, dst, n_pos, n_neg`` rows whose
-    source lies in bucket ``b``; ``state``: ``trial, id, bucket, cluster_id``.
+    source lies in bucket ``b``; ``state``: ``trial, id, cluster_id`` (a
+    ``bucket`` column, if present, is not needed: the active rows carry it).
     Every round's state is written to the scratch folder and the previous
     round's table is deleted once the next one is stored. Returns the stored
     final state.
     """
-    current = store(state.select("trial", "id", "bucket", "cluster_id"), "labels-init")
+    current = store(state.select("trial", "id", "cluster_id"), "labels-init")
     for b in range(n_buckets):
         moves = best_moves(cluster_gains(active_of(b), current.df))
         following = store(apply_moves(current.df, moves), f"labels-b{b}")
@@ -261,8 +263,8 @@ def run_rounds(
 ) -> tuple[Stored, Stored]:
     """Run every bucket round for the given seeds (one trial per seed).
 
-    Returns ``(labels, bcounts)``: the stored final ``trial, id, bucket,
-    cluster_id`` table and the stored pair counts with per-trial source
+    Returns ``(labels, bcounts)``: the stored final ``trial, id, cluster_id``
+    table and the stored pair counts with per-trial source
     buckets; the caller releases them when done.
     """
     edges = checked_edges(edges)
