@@ -129,19 +129,24 @@ def trial_edges(
     )
 
 
-def cluster_gains(active_edges: DataFrame, state: DataFrame) -> DataFrame:
+def cluster_gains(active_edges: DataFrame, state: DataFrame | None) -> DataFrame:
     """Gain of each active source towards each label its destinations hold.
 
     ``active_edges`` are trial edge counts whose source is in the round's
-    bucket. Output: ``trial, src_cluster, dst_cluster, n_pos, n_neg, gain``,
-    one row per pair with at least one row; a self-loop gives
+    bucket. ``state=None`` means every vertex still carries its own id, so no
+    label lookup is needed. Output: ``trial, src_cluster, dst_cluster, n_pos,
+    n_neg, gain``, one row per pair with at least one row; a self-loop gives
     ``src_cluster = dst_cluster``.
     """
-    dst_labels = state.select(
-        "trial", F.col("id").alias("dst"), F.col("cluster_id").alias("dst_cluster")
-    )
+    if state is None:
+        labelled = active_edges.withColumn("dst_cluster", F.col("dst"))
+    else:
+        dst_labels = state.select(
+            "trial", F.col("id").alias("dst"), F.col("cluster_id").alias("dst_cluster")
+        )
+        labelled = active_edges.join(dst_labels, ["trial", "dst"])
     return (
-        active_edges.join(dst_labels, ["trial", "dst"])
+        labelled
         .groupBy("trial", F.col("src").alias("src_cluster"), "dst_cluster")
         .agg(F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"))
         .withColumn("gain", F.col("n_pos") - F.col("n_neg"))
@@ -240,18 +245,22 @@ def rounds_from_state(active_of, state: DataFrame, n_buckets: int) -> Stored:
     """Run bucket rounds ``0 .. n_buckets-1`` from a given labelling.
 
     ``active_of(b)`` gives the ``trial, src, dst, n_pos, n_neg`` rows whose
-    source lies in bucket ``b``; ``state``: ``trial, id, cluster_id`` (a
-    ``bucket`` column, if present, is not needed: the active rows carry it).
+    source lies in bucket ``b``; ``state``: ``trial, id, cluster_id`` with
+    every label equal to its id (a ``bucket`` column, if present, is not
+    needed: the active rows carry it). Round 0 reads labels straight from the
+    ids, so the starting state is never stored.
     Every round's state is written to the scratch folder and the previous
     round's table is deleted once the next one is stored. Returns the stored
     final state.
     """
-    current = store(state.select("trial", "id", "cluster_id"), "labels-init")
+    current = None
+    labels = state.select("trial", "id", "cluster_id")
     for b in range(n_buckets):
-        moves = best_moves(cluster_gains(active_of(b), current.df))
-        following = store(apply_moves(current.df, moves), f"labels-b{b}")
-        release(current)
-        current = following
+        moves = best_moves(cluster_gains(active_of(b), None if current is None else labels))
+        following = store(apply_moves(labels, moves), f"labels-b{b}")
+        if current is not None:
+            release(current)
+        current, labels = following, following.df
     return current
 
 
@@ -385,7 +394,7 @@ def first_round(
     """
     state = initial_state(vertex_set(edges), [seed], alpha)
     active = trial_edges(sign_counts(edges), [seed], alpha).where(F.col("bucket") == 0)
-    gains = cluster_gains(active, state)
+    gains = cluster_gains(active, None)
     moves = best_moves(gains)
     after = apply_moves(state, moves)
     return gains.drop("trial"), moves.drop("trial"), after.select("id", "cluster_id")
