@@ -241,7 +241,9 @@ def _check_params(trials: int, alpha) -> None:
     bucket_count(alpha)
 
 
-def rounds_from_state(active_of, state: DataFrame, n_buckets: int) -> Stored:
+def rounds_from_state(
+    active_of, state: DataFrame, n_buckets: int, final_partition_by: str | None = None
+) -> Stored:
     """Run bucket rounds ``0 .. n_buckets-1`` from a given labelling.
 
     ``active_of(b)`` gives the ``trial, src, dst, n_pos, n_neg`` rows whose
@@ -257,7 +259,10 @@ def rounds_from_state(active_of, state: DataFrame, n_buckets: int) -> Stored:
     labels = state.select("trial", "id", "cluster_id")
     for b in range(n_buckets):
         moves = best_moves(cluster_gains(active_of(b), None if current is None else labels))
-        following = store(apply_moves(labels, moves), f"labels-b{b}")
+        last = b == n_buckets - 1
+        following = store(
+            apply_moves(labels, moves), f"labels-b{b}", final_partition_by if last else None
+        )
         if current is not None:
             release(current)
         current, labels = following, following.df
@@ -283,6 +288,7 @@ def run_rounds(
         lambda b: active_edges(bcounts.df, b),
         initial_state(verts, seeds, alpha),
         bucket_count(alpha),
+        final_partition_by="trial",
     )
     return state, bcounts
 
@@ -318,12 +324,8 @@ def run_bucketed_trials(
     for first in range(0, trials, batch):
         seeds = [seed + t for t in range(first, min(trials, first + batch))]
         state, bcounts = run_rounds(edges, seeds, alpha, verts)
-        labels = materialize(
-            state.df.select((F.col("trial") + first).alias("trial"), "id", "cluster_id"),
-            "labels-final",
-            "trial",
-        )
-        release(state)
+        trial = F.col("trial") + first if first else F.col("trial")
+        labels = state.df.select(trial.cast("int").alias("trial"), "id", "cluster_id")
         tedges = all_trial_edges(bcounts.df).withColumn("trial", F.col("trial") + first)
         part = (
             labels.sparkSession.range(len(seeds))
