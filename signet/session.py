@@ -44,7 +44,6 @@ def build_session(
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     if checkpoint_dir and not checkpoint_root(spark, required=False):
-        spark.conf.set(CHECKPOINT_KEY, checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
@@ -57,9 +56,8 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root and required and spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="signet-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="signet-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root and required:
         raise RuntimeError(
             "signet needs a shared scratch folder: set spark.checkpoint.dir "
