@@ -7,8 +7,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 8 << 20
+#: Rows of a narrow table that may be copied to every executor: 16 MB of ids.
+SENT_ROWS = 2_000_000
+
+
+def sent_if_small(ids: DataFrame, most: int = SENT_ROWS) -> DataFrame:
+    """A stored table of ids, marked for broadcast if it has at most ``most`` rows.
+
+    Larger tables are left to an ordinary join, which shuffles both sides.
+    """
+    return F.broadcast(ids) if ids.count() <= most else ids
 
 
 def text_slices(

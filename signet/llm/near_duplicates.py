@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signet.llm.batches import text_slices
+from signet.llm.batches import sent_if_small, text_slices
 from signet.llm.components import connected_components
 from signet.llm.hashing import hash_words, mix
 from signet.session import materialize
@@ -184,7 +184,8 @@ def linked_documents(docs: DataFrame, block: int = BLOCK) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    found = texts.join(cells.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
+    in_cells = sent_if_small(cells.select(F.col("id").alias("doc_id")))
+    found = texts.join(in_cells, "doc_id", "left_semi").mapInArrow(
         sets_of, "doc_id BIGINT, shingles BINARY")
 
     def link(frame: pd.DataFrame) -> pd.DataFrame:
@@ -218,7 +219,7 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     Of rows that repeat a ``doc_id`` one stays; rows without one all stay.
     """
     later = materialize(linked_documents(docs).where("id != component").select("id"), "later")
-    kept = docs.join(later, docs["doc_id"] == later["id"], "left_anti")
+    kept = docs.join(sent_if_small(later), docs["doc_id"] == later["id"], "left_anti")
     repeats = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     if repeats.isEmpty():
         return kept
