@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TWO_32 = 1 << 32
+#: A 32-bit hash times this stays below 2^63, and so does 2^32 times the numerator.
+MOST_ALPHA_DENOMINATOR = 2**30
 
 # Code points up to and including the space character count as white space
 # when parsing exported text lines.
@@ -75,10 +77,21 @@ def rank_hash(vertex: Column | str, seed: Column | int) -> Column:
 
 
 def alpha_fraction(alpha: float | Fraction) -> Fraction:
-    """Bucket width as an exact fraction with a denominator of at most 10^6."""
-    frac = Fraction(alpha).limit_denominator(1_000_000)
+    """Bucket width as a fraction that equals ``alpha`` exactly.
+
+    A float stands for the simplest fraction that it prints as, such as 2/13.
+    Bucket numbers are computed in 64-bit integers, which bounds its denominator.
+    """
+    frac = Fraction(alpha)
+    if isinstance(alpha, float):
+        simple = frac.limit_denominator(1_000_000)
+        frac = simple if float(simple) == alpha else Fraction(repr(alpha))
     if not (0 < frac <= 1):
         raise ValueError(f"alpha must satisfy 0 < alpha <= 1, got {alpha}")
+    if frac.denominator > MOST_ALPHA_DENOMINATOR:
+        raise ValueError(
+            f"alpha {alpha} is {frac}; its denominator may be at most {MOST_ALPHA_DENOMINATOR}"
+        )
     return frac
 
 
@@ -92,12 +105,17 @@ def bucket_of(h: Column | str, alpha: float | Fraction) -> Column:
     """``floor(rank / alpha)`` computed exactly in integers from the hash ``h``.
 
     With alpha = p/q and rank = h / 2^32 the bucket is ``(h * q) div (p * 2^32)``.
-    The numerator stays below 2^53, so the exact quotient is representable.
+    Both stay below 2^63.
     """
     frac = alpha_fraction(alpha)
     num = _col(h).cast("bigint") * F.lit(frac.denominator)
     den = F.lit(frac.numerator * TWO_32)
-    return ((num - F.pmod(num, den)) / den).cast("int")
+    return quotient(num, den).cast("int")
+
+
+def quotient(total: Column | str, parts: Column | int = 2) -> Column:
+    """Integer quotient of two counts, exact at any size; by default a count's half."""
+    return F.call_function("div", _col(total).cast("bigint"), parts if isinstance(parts, Column) else F.lit(parts))
 
 
 def trim_control(text: Column | str) -> Column:

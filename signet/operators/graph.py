@@ -122,31 +122,16 @@ def attach_clusters(verts: DataFrame, clustering: DataFrame) -> DataFrame:
     )
 
 
-def key_values(df: DataFrame, key: str, limit: int = 10_000) -> list:
-    """The distinct values of a low-cardinality key such as a solution name.
-
-    Raises when there are more than ``limit`` values, so a per-key expansion is
-    only ever done over a small, checked set.
-    """
-    rows = df.select(key).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct values of {key!r}")
-    return sorted(r[0] for r in rows if r[0] is not None)
-
-
-def per_key(df: DataFrame, key: str, values: list) -> DataFrame:
-    """Repeat each row once per key value, adding the key as a column."""
-    if not values:
-        return df.select(F.lit(None).cast("string").alias(key), "*").limit(0)
-    return df.select(F.explode(F.array(*[F.lit(v) for v in values])).alias(key), "*")
-
-
 def attach_clusters_per_key(
     verts: DataFrame, clustering: DataFrame, key: str = "solution"
 ) -> DataFrame:
-    """:func:`attach_clusters` for each value of ``key`` (one per solution)."""
-    names = key_values(clustering, key)
-    grid = per_key(verts.select("id"), key, names)
+    """:func:`attach_clusters` for each value of ``key`` (one per solution).
+
+    The result has every vertex under every solution, so here that product is
+    the output itself.
+    """
+    names = clustering.select(key).where(F.col(key).isNotNull()).distinct()
+    grid = verts.select("id").crossJoin(names)
     labels = (
         clustering.where(F.col("cluster_id").isNotNull())
         .select(key, "id", "cluster_id")

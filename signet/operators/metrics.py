@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signet.functions.columns import agrees, is_positive
+from signet.functions.columns import agrees, is_positive, quotient
 from signet.operators.graph import label_edges
 
 Keys = Sequence[str]
@@ -85,7 +85,7 @@ def graph_stats(edges: DataFrame) -> DataFrame:
     """One row: ``n_vertices`` (distinct endpoints) and ``n_edges`` (all rows)."""
     return degrees(edges).agg(
         F.count("*").alias("n_vertices"),
-        F.coalesce(F.sum("degree") / 2, F.lit(0)).cast("bigint").alias("n_edges"),
+        F.coalesce(quotient(F.sum("degree")), F.lit(0)).cast("bigint").alias("n_edges"),
     )
 
 
@@ -169,7 +169,7 @@ def size_totals(clustering: DataFrame, keys: Keys = ()) -> DataFrame:
     return grouped.agg(
         F.count("*").alias("n_clusters"),
         F.max("size").alias("largest"),
-        F.sum(F.col("size") * (F.col("size") - 1) / 2).cast("bigint").alias("pairs_inside"),
+        F.sum(quotient(F.col("size") * (F.col("size") - 1))).cast("bigint").alias("pairs_inside"),
     )
 
 

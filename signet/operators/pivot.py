@@ -30,7 +30,6 @@ from signet.operators.graph import checked_edges, positive_neighbors, vertices a
 from signet.session import Stored, materialize, release, store
 
 DEFAULT_SEED = 42
-DEFAULT_MAX_ROUNDS = 200
 
 
 class RoundLimitError(RuntimeError):
@@ -60,7 +59,7 @@ def pivot_rounds(
     edges: DataFrame,
     seed: int = DEFAULT_SEED,
     verts: DataFrame | None = None,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
+    max_rounds: int | None = None,
     profile: list | None = None,
 ) -> tuple[DataFrame, DataFrame, int]:
     """Find the pivots. Returns ``(pivots, arcs, rounds)``.
@@ -80,7 +79,7 @@ def pivot_rounds(
     pivot_parts: list[DataFrame] = []
     rounds = 0
     while True:
-        if rounds >= max_rounds:
+        if max_rounds is not None and rounds >= max_rounds:
             raise RoundLimitError(f"pivot rounds did not finish within {max_rounds} rounds")
         rounds += 1
         blocked = live_df.select(F.col("v").alias("id")).distinct()
@@ -88,7 +87,7 @@ def pivot_rounds(
         pivot_parts.append(new_pivots.df)
         covered = live_df.join(
             new_pivots.df.select(F.col("id").alias("u")), "u", "left_semi"
-        ).select(F.col("v").alias("id"))
+        ).select(F.col("v").alias("id")).distinct()
         following = store(
             undecided.df.join(new_pivots.df.select("id"), "id", "left_anti").join(
                 covered, "id", "left_anti"
@@ -127,7 +126,7 @@ def pivot_rounds(
 
 
 def round_profile(
-    edges: DataFrame, seed: int = DEFAULT_SEED, max_rounds: int = DEFAULT_MAX_ROUNDS
+    edges: DataFrame, seed: int = DEFAULT_SEED, max_rounds: int | None = None
 ) -> DataFrame:
     """Per round of the parallel pivot method: ``round, new_pivots, undecided,
     live_arcs`` (the last two counted after the round); one small row per
@@ -155,7 +154,7 @@ def pivot_clustering(
     edges: DataFrame,
     seed: int = DEFAULT_SEED,
     verts: DataFrame | None = None,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
+    max_rounds: int | None = None,
 ) -> DataFrame:
     """Pivot clustering honouring weights (rows of weight > 0 link): ``id, cluster_id``."""
     pivots, arcs, _ = pivot_rounds(edges, seed, verts, max_rounds)

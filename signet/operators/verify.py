@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signet.operators.graph import canonical_edges, key_values, per_key
+from signet.operators.graph import canonical_edges
 from signet.operators.metrics import clustering_summary, combine, degrees
 from signet.session import materialize
 
@@ -53,13 +53,16 @@ def vertex_set_mismatch(verts: DataFrame, rows: DataFrame, key: str = KEY) -> Da
     """Graph vertices a submission leaves out (``missing``) and listed ids outside
     the graph (``extra``): ``key, id, kind``.
 
-    Missing rows are found per submission name; the set of names is small and
-    checked before it is expanded.
+    Only submissions that list fewer graph vertices than there are get compared
+    with the whole vertex set.
     """
     listed = _listed_ids(rows, verts, key)
     extra = listed.where(~F.col("in_graph")).select(key, "id", F.lit("extra").alias("kind"))
-    names = key_values(rows, key)
-    expected = per_key(verts.select("id"), key, names)
+    names = rows.select(key).where(F.col(key).isNotNull()).distinct()
+    complete = listed.where("in_graph").groupBy(key).agg(F.count("*").alias("n")).where(
+        F.col("n") == verts.count()
+    )
+    expected = verts.select("id").crossJoin(names.join(complete, key, "left_anti"))
     missing = expected.join(listed.select(key, "id"), [key, "id"], "left_anti").select(
         key, "id", F.lit("missing").alias("kind")
     )

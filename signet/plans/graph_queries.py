@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signet.functions.columns import is_positive
+from signet.functions.columns import is_positive, quotient
 from signet.operators import graph, metrics, verify
 from signet.plans.tables import signed_edges
 
@@ -72,7 +72,7 @@ def approx_graph_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = signed_edges(spark, tables_dir)
     ends = e.select(F.explode(F.array("src", "dst")).alias("id"))
     return ends.agg(
-        (F.count("*") / 2).cast("bigint").alias("n_edges"),
+        quotient(F.count("*")).alias("n_edges"),
         F.approx_count_distinct("id", 0.01).cast("double").alias("n_vertices_est"),
     )
 
@@ -123,14 +123,14 @@ def singleton_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("row", "pos", "self", "pos_cross", "neg_self")]
     )
     n = F.col("n").cast("bigint")
-    m = (F.col("row") / 2).cast("bigint")
+    m = quotient("row")
     return t.select(
         n.alias("n_vertices"),
         m.alias("n_edges"),
-        ((F.col("pos_cross") + F.col("neg_self")) / 2).cast("bigint").alias("singletons_listed"),
-        (m - (F.col("pos") / 2).cast("bigint")).alias("one_cluster_listed"),
+        quotient(F.col("pos_cross") + F.col("neg_self")).alias("singletons_listed"),
+        (m - quotient("pos")).alias("one_cluster_listed"),
         (m - F.col("self")).cast("bigint").alias("singletons_complete"),
-        (n * (n - 1) / 2 - m).cast("bigint").alias("one_cluster_complete"),
+        (quotient(n * (n - 1)) - m).alias("one_cluster_complete"),
     )
 
 

@@ -50,7 +50,7 @@ def dirs_below(lines: DataFrame, root: str, depth: int) -> DataFrame:
 def strip_final_cr(value) -> F.Column:
     """The line without one final carriage return."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.regexp_replace(value, "\r$", "")
+    return F.regexp_replace(value, r"\r\z", "")
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

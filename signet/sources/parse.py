@@ -27,8 +27,8 @@ from signet.functions.columns import is_blank, trim_control
 from signet.operators.metrics import combine
 from signet.sources.lines import read_lines
 
-ID_PATTERN = r"^[+-]?[0-9]+$"
-WEIGHT_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+ID_PATTERN = r"^[+-]?[0-9]+\z"
+WEIGHT_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_ID = "bad_id"

@@ -79,18 +79,15 @@ def start_edge_ingest(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     select_lines: Callable[[DataFrame], DataFrame] | None = None,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream over Parquet line records under ``source``.
 
     ``dirs`` limits the export directories read; lines of ``weighted_dirs``
     carry a weight field, the others are read as two ids of weight 1.0.
     With ``available_now`` the stream processes what has arrived and stops.
-    ``file_glob`` limits the source files read from ``source`` by name.
+    ``source`` may be a pattern, which matches files and folders of files alike.
     """
     reader = spark.readStream.schema(LINE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.parquet(source)
