@@ -97,7 +97,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Tre
     rows = docs.select("doc_id", "text").join(F.broadcast(known.select("doc_id", "quality")), "doc_id").select(
         F.col("quality").cast("int"), "text").mapInArrow(measure, "quality INT, x ARRAY<DOUBLE>").toArrow()
     y = rows.column("quality").to_numpy().astype(float)
-    x = np.array(rows.column("x").to_pylist(), float).reshape(len(y), -1)
+    x = np.array(rows.column("x").to_pylist(), float) if len(y) else np.zeros((0, 1))
     order = np.lexsort((*x.T, y))
     return fit_trees(x[order], y[order])
 
