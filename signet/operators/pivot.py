@@ -12,8 +12,9 @@ earlier undecided neighbour becomes a pivot, and pivots and their neighbours
 leave the undecided set. Members are assigned only after the last round,
 because a pivot confirmed in a later round can still be the earliest pivot
 neighbour of a vertex removed earlier. The number of rounds is logarithmic in
-the graph size with high probability; a round limit guards against runaway
-loops and raises instead of returning a partial answer.
+the graph size with high probability, and every round decides at least the
+earliest undecided vertex, so the loop always ends. A caller may set a round
+limit, which raises instead of returning a partial answer.
 
 Only arcs from a vertex to an *earlier* neighbour are kept (the earliest pivot
 neighbour of a non-pivot is always earlier than it), and arcs whose ends are
@@ -22,11 +23,13 @@ decided are dropped every round, so later rounds get cheaper.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signet.functions.columns import rank_hash
-from signet.operators.graph import checked_edges, positive_neighbors, vertices as vertex_set
+from signet.functions.columns import links, rank_hash
+from signet.operators.graph import checked_edges, vertices as vertex_set
 from signet.session import Stored, materialize, release, store
 
 DEFAULT_SEED = 42
@@ -41,42 +44,53 @@ def _earlier(h_a, id_a, h_b, id_b):
     return (h_a < h_b) | ((h_a == h_b) & (id_a < id_b))
 
 
-def earlier_arcs(edges: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Arcs ``(v, u, h_u)`` from each vertex to each earlier positive neighbour."""
-    nb = positive_neighbors(edges).where(F.col("id") != F.col("neighbor"))
-    rv = ranks.select(F.col("id").alias("v"), F.col("h").alias("h_v"))
-    ru = ranks.select(F.col("id").alias("u"), F.col("h").alias("h_u"))
-    return (
-        nb.select(F.col("id").alias("v"), F.col("neighbor").alias("u"))
-        .join(rv, "v")
-        .join(ru, "u")
-        .where(_earlier(F.col("h_u"), F.col("u"), F.col("h_v"), F.col("v")))
-        .select("v", "u", "h_u")
+def earlier_arcs(edges: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Arcs ``(v, u, h_u)`` from each vertex to each earlier positive neighbour.
+
+    An edge's place in the order follows from its two ids, so each row is turned
+    where it is read and only distinct arcs are shuffled.
+    """
+    pairs = edges.where(links("weight") & (F.col("src") != F.col("dst"))).select("src", "dst")
+    forward = _earlier(rank_hash("dst", seed), F.col("dst"), rank_hash("src", seed), F.col("src"))
+    arcs = pairs.select(
+        F.when(forward, F.col("src")).otherwise(F.col("dst")).alias("v"),
+        F.when(forward, F.col("dst")).otherwise(F.col("src")).alias("u"),
     )
+    return arcs.distinct().withColumn("h_u", rank_hash("u", seed))
 
 
-def pivot_rounds(
+def _within(arcs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Arcs whose two ends are both among ``ids``."""
+    ids = ids.select("id")
+    return arcs.join(ids.withColumnRenamed("id", "v"), "v", "left_semi").join(
+        ids.withColumnRenamed("id", "u"), "u", "left_semi"
+    )
+
+
+def _run_rounds(
     edges: DataFrame,
-    seed: int = DEFAULT_SEED,
-    verts: DataFrame | None = None,
-    max_rounds: int | None = None,
+    seed: int,
+    verts: DataFrame | None,
+    max_rounds: int | None,
     profile: list | None = None,
-) -> tuple[DataFrame, DataFrame, int]:
-    """Find the pivots. Returns ``(pivots, arcs, rounds)``.
+) -> tuple[list[Stored], Stored, int]:
+    """Find the pivots. Returns the stored pivots of each round, the stored
+    earlier-neighbour arcs and the number of rounds.
 
-    ``pivots``: ``id, h`` of every pivot; ``arcs``: the earlier-neighbour arcs.
     Each round stores its new pivots, the undecided vertices and the live arcs,
     and deletes the previous round's undecided and live tables. When
     ``profile`` is a list, each round appends ``(round, new_pivots,
     undecided, live_arcs)`` counted after the round.
     """
     edges = checked_edges(edges)
-    verts = vertex_set(edges) if verts is None else verts.select("id").distinct()
+    given = verts is not None
+    verts = verts.select("id").distinct() if given else vertex_set(edges)
     undecided = store(verts.select("id", rank_hash("id", seed).alias("h")), "pivot-ranks")
-    arcs = materialize(earlier_arcs(edges, undecided.df), "pivot-arcs")
-    live_df = arcs.select("v", "u")
+    arcs_df = earlier_arcs(edges, seed)
+    arcs = store(_within(arcs_df, undecided.df) if given else arcs_df, "pivot-arcs")
+    live_df = arcs.df.select("v", "u")
     live: Stored | None = None
-    pivot_parts: list[DataFrame] = []
+    pivot_parts: list[Stored] = []
     rounds = 0
     while True:
         if max_rounds is not None and rounds >= max_rounds:
@@ -84,7 +98,7 @@ def pivot_rounds(
         rounds += 1
         blocked = live_df.select(F.col("v").alias("id")).distinct()
         new_pivots = store(undecided.df.join(blocked, "id", "left_anti"), f"pivots-r{rounds}")
-        pivot_parts.append(new_pivots.df)
+        pivot_parts.append(new_pivots)
         covered = live_df.join(
             new_pivots.df.select(F.col("id").alias("u")), "u", "left_semi"
         ).select(F.col("v").alias("id")).distinct()
@@ -97,13 +111,7 @@ def pivot_rounds(
         done = following.df.isEmpty()
         next_live = None
         if not done:
-            keep = following.df.select("id")
-            next_live = store(
-                live_df.join(keep.withColumnRenamed("id", "v"), "v", "left_semi").join(
-                    keep.withColumnRenamed("id", "u"), "u", "left_semi"
-                ),
-                f"live-arcs-r{rounds}",
-            )
+            next_live = store(_within(live_df, following.df), f"live-arcs-r{rounds}")
         if profile is not None:
             profile.append((
                 rounds,
@@ -119,10 +127,26 @@ def pivot_rounds(
             release(undecided)
             break
         live_df = live.df
-    pivots = pivot_parts[0]
-    for part in pivot_parts[1:]:
-        pivots = pivots.unionByName(part)
-    return pivots.select("id", "h"), arcs, rounds
+    return pivot_parts, arcs, rounds
+
+
+def _all_pivots(parts: list[Stored]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [part.df for part in parts]).select("id", "h")
+
+
+def pivot_rounds(
+    edges: DataFrame,
+    seed: int = DEFAULT_SEED,
+    verts: DataFrame | None = None,
+    max_rounds: int | None = None,
+) -> tuple[DataFrame, DataFrame, int]:
+    """Find the pivots. Returns ``(pivots, arcs, rounds)``.
+
+    ``pivots``: ``id, h`` of every pivot; ``arcs``: the earlier-neighbour arcs.
+    Both are scratch tables that stay on storage.
+    """
+    parts, arcs, rounds = _run_rounds(edges, seed, verts, max_rounds)
+    return _all_pivots(parts), arcs.df, rounds
 
 
 def round_profile(
@@ -132,7 +156,9 @@ def round_profile(
     live_arcs`` (the last two counted after the round); one small row per
     round."""
     rounds: list = []
-    pivot_rounds(edges, seed, max_rounds=max_rounds, profile=rounds)
+    parts, arcs, _ = _run_rounds(edges, seed, None, max_rounds, rounds)
+    for table in (*parts, arcs):
+        release(table)
     return edges.sparkSession.createDataFrame(
         rounds, "round INT, new_pivots BIGINT, undecided BIGINT, live_arcs BIGINT"
     )
@@ -156,6 +182,13 @@ def pivot_clustering(
     verts: DataFrame | None = None,
     max_rounds: int | None = None,
 ) -> DataFrame:
-    """Pivot clustering honouring weights (rows of weight > 0 link): ``id, cluster_id``."""
-    pivots, arcs, _ = pivot_rounds(edges, seed, verts, max_rounds)
-    return assign_to_pivots(pivots, arcs)
+    """Pivot clustering honouring weights (rows of weight > 0 link): ``id, cluster_id``.
+
+    The labels are stored, so the arcs, which are as large as the graph, are
+    deleted before this returns.
+    """
+    parts, arcs, _ = _run_rounds(edges, seed, verts, max_rounds)
+    labels = materialize(assign_to_pivots(_all_pivots(parts), arcs.df), "pivot-labels")
+    for table in (*parts, arcs):
+        release(table)
+    return labels
