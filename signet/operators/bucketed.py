@@ -105,13 +105,6 @@ def active_edges(bcounts: DataFrame, bucket: int) -> DataFrame:
     )
 
 
-def all_trial_edges(bcounts: DataFrame) -> DataFrame:
-    """Pair counts repeated for every trial: ``trial, src, dst, n_pos, n_neg``."""
-    return bcounts.select(
-        "src", "dst", "n_pos", "n_neg", F.posexplode("buckets").alias("trial", "b")
-    ).select(F.col("trial").cast("int").alias("trial"), "src", "dst", "n_pos", "n_neg")
-
-
 def trial_edges(
     counts: DataFrame, seeds: list[int], alpha: float | Fraction = DEFAULT_ALPHA
 ) -> DataFrame:
@@ -199,23 +192,25 @@ def apply_moves(state: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
-def listed_costs(tedges: DataFrame, labels: DataFrame) -> DataFrame:
+def listed_costs(counts: DataFrame, labels: DataFrame, trials: int) -> DataFrame:
     """Listed-edge cost per trial: negative rows inside plus positive rows across.
 
-    ``tedges`` holds pair counts per trial, ``labels`` the ``trial, id,
-    cluster_id`` rows. Output: ``trial, cost``.
+    ``counts`` holds pair counts, ``labels`` the ``trial, id, cluster_id`` rows of
+    trials ``0 .. trials-1``. The labels become one row per vertex with a column
+    per trial, so each end of a pair is looked up once for all trials.
+    Output: ``trial, cost``.
     """
-    lab = labels.select("trial", "id", "cluster_id")
-    s = lab.select("trial", F.col("id").alias("src"), F.col("cluster_id").alias("c_src"))
-    d = lab.select("trial", F.col("id").alias("dst"), F.col("cluster_id").alias("c_dst"))
-    same = F.col("c_src") == F.col("c_dst")
-    return (
-        tedges.select("trial", "src", "dst", "n_pos", "n_neg")
-        .join(s, ["trial", "src"])
-        .join(d, ["trial", "dst"])
-        .groupBy("trial")
-        .agg(F.sum(F.when(same, F.col("n_neg")).otherwise(F.col("n_pos"))).alias("cost"))
+    names = [f"c{t}" for t in range(trials)]
+    wide = labels.groupBy("id").agg(
+        *[F.max(F.when(F.col("trial") == t, F.col("cluster_id"))).alias(c) for t, c in enumerate(names)]
+    )
+    ends = [wide.select(F.col("id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in names])
+            for end in ("src", "dst")]
+    costs = counts.select("src", "dst", "n_pos", "n_neg").join(ends[0], "src").join(ends[1], "dst").agg(
+        *[F.sum(F.when(F.col(f"src_{c}") == F.col(f"dst_{c}"), F.col("n_neg")).otherwise(F.col("n_pos"))).alias(c)
+          for c in names]
     )
+    return costs.select(F.posexplode(F.array(*names)).alias("trial", "cost"))
 
 
 @dataclass
@@ -281,9 +276,8 @@ def run_rounds(
     table and the stored pair counts with per-trial source
     buckets; the caller releases them when done.
     """
-    edges = checked_edges(edges)
-    verts = vertex_set(edges) if verts is None else verts.select("id").distinct()
-    bcounts = store(bucketed_counts(sign_counts(edges), seeds, alpha), "pair-counts")
+    bcounts = store(bucketed_counts(sign_counts(checked_edges(edges)), seeds, alpha), "pair-counts")
+    verts = vertex_set(bcounts.df) if verts is None else verts.select("id").distinct()
     state = rounds_from_state(
         lambda b: active_edges(bcounts.df, b),
         initial_state(verts, seeds, alpha),
@@ -293,14 +287,6 @@ def run_rounds(
     return state, bcounts
 
 
-def state_edges(edges: DataFrame, state: DataFrame) -> DataFrame:
-    """Per-trial pair counts bucketed by a given state's buckets of the sources."""
-    src_bucket = state.select("trial", F.col("id").alias("src"), "bucket")
-    return sign_counts(edges).join(src_bucket, "src").select(
-        "trial", "bucket", "src", "dst", "n_pos", "n_neg"
-    )
-
-
 def run_bucketed_trials(
     edges: DataFrame,
     trials: int = DEFAULT_TRIALS,
@@ -325,15 +311,15 @@ def run_bucketed_trials(
         seeds = [seed + t for t in range(first, min(trials, first + batch))]
         state, bcounts = run_rounds(edges, seeds, alpha, verts)
         trial = F.col("trial") + first if first else F.col("trial")
+        costs_of = listed_costs(bcounts.df, state.df, len(seeds)).select(trial.alias("trial"), "cost")
         labels = state.df.select(trial.cast("int").alias("trial"), "id", "cluster_id")
-        tedges = all_trial_edges(bcounts.df).withColumn("trial", F.col("trial") + first)
         part = (
             labels.sparkSession.range(len(seeds))
             .select(
                 (F.col("id") + first).cast("int").alias("trial"),
                 (F.col("id") + first + seed).alias("seed"),
             )
-            .join(listed_costs(tedges, labels), "trial", "left")
+            .join(costs_of, "trial", "left")
             .join(
                 labels.groupBy("trial").agg(F.count_distinct("cluster_id").alias("n_clusters")),
                 "trial",

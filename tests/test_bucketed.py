@@ -14,11 +14,19 @@ from conftest import labels_of
 from models import best_of_trials, bucketed as bucketed_model, listed_cost
 
 
+def state_edges(edges, state):
+    """Pair counts with the buckets that a given state names for the sources."""
+    src_bucket = state.selectExpr("trial", "id AS src", "bucket")
+    return bucketed.sign_counts(edges).join(src_bucket, "src").select(
+        "trial", "bucket", "src", "dst", "n_pos", "n_neg"
+    )
+
+
 def one_trial_with_buckets(spark, edges, buckets):
     state = spark.createDataFrame(
         [(0, v, b, v) for v, b in buckets.items()], "trial INT, id BIGINT, bucket INT, cluster_id BIGINT"
     )
-    tedges = bucketed.state_edges(edges, state)
+    tedges = state_edges(edges, state)
     final = bucketed.rounds_from_state(
         lambda b: tedges.where(f"bucket = {b}").drop("bucket"), state, max(buckets.values()) + 1
     )
