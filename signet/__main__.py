@@ -25,6 +25,7 @@ from signet.plans.clustering_queries import run_bucketed_job, run_pivot_job
 from signet.session import build_session
 from signet.sources.parse import read_clustering, read_edges, read_matching, read_weighted_edges
 from signet.sources.sinks import compact_parts
+from signet.streaming.ingest import start_edge_ingest
 
 
 def _bucketed(spark: SparkSession, a) -> dict:
@@ -58,6 +59,14 @@ def _compact(spark: SparkSession, a) -> dict:
     return {"out_dir": a.out_dir}
 
 
+def _ingest(spark: SparkSession, a) -> dict:
+    start_edge_ingest(
+        spark, a.source, f"{a.out_dir}/edges", f"{a.out_dir}/quarantine", f"{a.out_dir}/checkpoint",
+        weighted_dirs=a.weighted_dir,
+    ).awaitTermination()
+    return {"out_dir": a.out_dir}
+
+
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="signet", description="Correlation clustering jobs on Spark")
     sub = p.add_subparsers(dest="job", required=True)
@@ -86,6 +95,12 @@ def main(argv: list[str] | None = None) -> int:
     k.add_argument("out_dir")
     k.add_argument("--num-files", type=int, default=1)
     k.set_defaults(run=_compact)
+    i = sub.add_parser("ingest", help="add newly arrived edge lines to an edge table and a quarantine")
+    i.add_argument("source", help="folder of Parquet line records: path, line_no, value")
+    i.add_argument("out_dir", help="keeps both tables and the progress; use it again to go on")
+    i.add_argument("--weighted-dir", action="append",
+                   help="export directory whose lines carry weights (may repeat; default: all)")
+    i.set_defaults(run=_ingest)
     args = p.parse_args(argv)
     spark = build_session(app_name=f"signet-{args.job}")
     print(json.dumps(args.run(spark, args), default=str))

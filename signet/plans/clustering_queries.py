@@ -9,8 +9,7 @@ from signet.operators import bucketed, graph, metrics, pivot
 from signet.plans.bucketed_sql import POSITIVE, bucketed_ctes, trial_costs_select
 from signet.plans.tables import signed_edges, unsigned_edges
 from signet.session import scratch_path
-from signet.sources.lines import read_lines
-from signet.sources.parse import strict_clustering
+from signet.sources.parse import read_clustering
 from signet.sources.sinks import write_clustering
 
 
@@ -130,7 +129,7 @@ def bucketed_clustering_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster the graph, write the labels as text and read them back: ``id, cluster_id``."""
     out = scratch_path(spark, "bucketed-clustering")
     run_bucketed_job(spark, signed_edges(spark, tables_dir), out)
-    return strict_clustering(read_lines(spark, out))
+    return read_clustering(spark, out)
 
 
 def run_pivot_job(spark: SparkSession, edges: DataFrame, out_dir: str, seed: int = 42) -> dict:
@@ -142,7 +141,7 @@ def run_pivot_job(spark: SparkSession, edges: DataFrame, out_dir: str, seed: int
     positive = edges.select("src", "dst", F.lit(1.0).alias("weight"))
     clustering = pivot.pivot_clustering(positive, seed=seed)
     write_clustering(clustering, out_dir, single_file=True)
-    written = strict_clustering(read_lines(spark, out_dir))
+    written = read_clustering(spark, out_dir)
     stats = metrics.graph_stats(positive).first()
     summary = metrics.clustering_summary(positive, written).first()
     top = metrics.top_clusters(written, k=10).collect()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from signet.operators import graph, metrics, verify
 from signet.plans.tables import signed_edges, solution_rows
-from signet.session import scratch_path
+from signet.session import release, scratch_path, store
 from signet.sources.sinks import write_clustering
 
 KEY = ["solution"]
@@ -38,10 +38,17 @@ def vertex_set_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verify.vertex_set_mismatch(v, rows)
 
 
-def solution_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every submitted row with its rejection reason: ``solution, id, cluster_id, reason``."""
-    _, v, rows = _inputs(spark, tables_dir)
-    return verify.solution_quarantine(v, rows)
+def solution_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split submitted rows into accepted ones and rejected ones with the reason.
+
+    Writes ``clean`` and ``quarantine`` under ``out_dir`` (the scratch folder by
+    default) and returns both as one: ``solution, id, cluster_id, reason``.
+    """
+    e, _, rows = _inputs(spark, tables_dir)
+    out = out_dir or scratch_path(spark, "solution-quarantine")
+    write_solution_quarantine(spark, e, rows, f"{out}/clean", f"{out}/quarantine")
+    clean = spark.read.parquet(f"{out}/clean").withColumn("reason", F.lit(None).cast("string"))
+    return clean.unionByName(spark.read.parquet(f"{out}/quarantine"))
 
 
 def write_solution_quarantine(
@@ -49,11 +56,11 @@ def write_solution_quarantine(
 ) -> None:
     """Write accepted rows to a clean clustering table and rejected rows, with
     their reason, to a quarantine table (both Parquet, replaced)."""
-    q = verify.solution_quarantine(graph.vertices(edges), rows)
-    q.where(F.col("reason").isNull()).select("solution", "id", "cluster_id").write.mode(
-        "overwrite"
-    ).parquet(clean_path)
-    q.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    judged = store(verify.solution_quarantine(graph.vertices(edges), rows), "judged-rows")
+    accepted = F.col("reason").isNull()
+    judged.df.where(accepted).drop("reason").write.mode("overwrite").parquet(clean_path)
+    judged.df.where(~accepted).write.mode("overwrite").parquet(quarantine_path)
+    release(judged)
 
 
 def clustering_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:

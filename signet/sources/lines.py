@@ -61,17 +61,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def read_lines(spark: SparkSession, path: str, part_files_only: bool = True) -> DataFrame:
-    """Read a text file, or the part files of a directory, as ``path, line_no, value``.
+def read_values(spark: SparkSession, path: str, part_files_only: bool = True) -> DataFrame:
+    """Lines as they are read, without numbers: ``path, block, row, value``.
 
     For a directory only its top-level ``part-*`` files (not ``*.crc``) are
     read unless ``part_files_only`` is False; a single file is read whatever
-    its name.
-
-    ``line_no`` is the 1-based line number within each file. Lines of one file
-    split are read in order, so the number is the split's offset in the file
-    (a running sum over a small per-split table) plus the row's place in the
-    split; the lines themselves are never shuffled.
+    its name. ``row`` grows within a file split, which starts at ``block``.
     """
     part_files_only = part_files_only and is_directory(spark, path)
     reader = spark.read
@@ -86,6 +81,19 @@ def read_lines(spark: SparkSession, path: str, part_files_only: bool = True) ->
     )
     if part_files_only:
         raw = raw.where(is_part_file("name"))
+    return raw.drop("name")
+
+
+def read_lines(spark: SparkSession, path: str, part_files_only: bool = True) -> DataFrame:
+    """Read the files of :func:`read_values` as ``path, line_no, value``.
+
+    ``line_no`` is the 1-based line number within each file. Lines of one file
+    split are read in order, so the number is the split's offset in the file
+    (a running sum over a small per-split table) plus the row's place in the
+    split. Numbering costs a second scan and a join, so jobs that need the
+    values alone should read those.
+    """
+    raw = read_values(spark, path, part_files_only)
     splits = raw.groupBy("path", "block").agg(
         F.min("row").alias("first_row"), F.count("*").alias("n")
     )

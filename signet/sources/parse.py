@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from signet.functions.columns import is_blank, trim_control
 from signet.operators.metrics import combine
-from signet.sources.lines import read_lines
+from signet.sources.lines import read_lines, read_values
 
 ID_PATTERN = r"^[+-]?[0-9]+\z"
 WEIGHT_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
@@ -139,34 +139,47 @@ def strict_edges(lines: DataFrame, weighted: bool = True) -> DataFrame:
     return parsed.select("src", "dst", "weight")
 
 
+def _as_clustering(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("src").alias("id"), F.col("dst").alias("cluster_id"))
+
+
+def _as_matching(edges: DataFrame) -> DataFrame:
+    return edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+
+
 def strict_clustering(lines: DataFrame) -> DataFrame:
     """``id, cluster_id`` of ``vertex,cluster`` lines that must all parse; repeats kept."""
-    return strict_edges(lines, weighted=False).select(
-        F.col("src").alias("id"), F.col("dst").alias("cluster_id")
-    )
+    return _as_clustering(strict_edges(lines, weighted=False))
 
 
 def strict_matching(lines: DataFrame) -> DataFrame:
     """``src, dst`` (smaller id first) of ``u,v`` lines that must all parse."""
-    e = strict_edges(lines, weighted=False)
-    return e.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return _as_matching(strict_edges(lines, weighted=False))
+
+
+def _read_strict(spark: SparkSession, path: str, weighted: bool) -> DataFrame:
+    """Edges of files whose lines must all parse; lines are numbered only to report a bad one."""
+    parsed = parse_lines(read_values(spark, path).select("value"), weighted)
+    if not parsed.where(F.col("error").isNotNull()).isEmpty():
+        require_parsed(parse_lines(read_lines(spark, path), weighted))
+    return parsed.select("src", "dst", "weight")
 
 
 def read_weighted_edges(spark: SparkSession, path: str) -> DataFrame:
     """Read ``src,dst[,weight]`` part files; a missing weight is 1.0."""
-    return strict_edges(read_lines(spark, path), weighted=True)
+    return _read_strict(spark, path, weighted=True)
 
 
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
     """Read ``src,dst`` part files as edges of weight 1.0; later fields ignored."""
-    return strict_edges(read_lines(spark, path), weighted=False)
+    return _read_strict(spark, path, weighted=False)
 
 
 def read_clustering(spark: SparkSession, path: str) -> DataFrame:
     """Read ``vertex,cluster`` part files, keeping repeated vertices."""
-    return strict_clustering(read_lines(spark, path))
+    return _as_clustering(_read_strict(spark, path, weighted=False))
 
 
 def read_matching(spark: SparkSession, path: str) -> DataFrame:
     """Read ``u,v`` part files as pairs with the smaller id first."""
-    return strict_matching(read_lines(spark, path))
+    return _as_matching(_read_strict(spark, path, weighted=False))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pathlib import Path
+from urllib.parse import unquote
 
 from pyspark.sql import functions as F
 
 from signet.operators import bucketed, graph, pivot, verify
 from signet.plans import clustering_queries, export_queries, solution_queries
 from signet.plans.tables import file_lines, signed_edges, solution_rows
+from signet.streaming.ingest import write_parsed
 
 
 def part_lines(folder: Path) -> list[str]:
@@ -69,7 +71,7 @@ def test_edge_ingest_tables(spark, data_root, tmp_path):
     lines = file_lines(spark, str(data_root / "sf0.001"))
     parsed = export_queries.parse_graph_lines(lines)
     edges_out, bad_out = str(tmp_path / "edges"), str(tmp_path / "bad")
-    export_queries.write_edge_ingest(parsed, edges_out, bad_out, lines)
+    write_parsed(parsed, edges_out, bad_out)
     good = spark.read.parquet(edges_out)
     bad = spark.read.parquet(bad_out)
     assert good.count() + bad.count() == parsed.count()
@@ -83,3 +85,36 @@ def test_ingested_clustering_job(spark, data_root, tmp_path):
     c = export_queries.run_ingested_clustering(spark, lines, str(out), str(bad))
     assert len(part_lines(out)) == c.count()
     assert spark.read.parquet(str(bad)).where(F.col("error").isNull()).count() == 0
+
+
+def test_reports_write_their_tables(spark, data_root, tmp_path):
+    tables = str(data_root / "sf0.001")
+    out = tmp_path / "ingest"
+    ingested = export_queries.edge_ingest_quarantine(spark, tables, str(out))
+    written = [spark.read.parquet(str(out / name)) for name in ("edges", "quarantine")]
+    assert all(t.count() for t in written)
+    assert ingested.count() == sum(t.count() for t in written)
+
+    judged = solution_queries.solution_quarantine(spark, tables, str(tmp_path / "solutions"))
+    clean = spark.read.parquet(str(tmp_path / "solutions" / "clean"))
+    assert judged.where("reason IS NULL").count() == clean.count()
+
+    for name, query in (("c", export_queries.verify_exported_clustering),
+                        ("m", export_queries.verify_exported_matching)):
+        query(spark, tables, str(tmp_path / name))
+        bad = spark.read.parquet(str(tmp_path / name))
+        assert bad.columns == ["path", "line_no", "value", "error"]
+        assert bad.count() and not bad.where("error IS NULL").count()
+
+
+def test_merged_text_keeps_every_line_in_order(spark, data_root, tmp_path):
+    out = tmp_path / "merged"
+    merged = export_queries.compact_part_files(spark, str(data_root / "sf0.001"), str(out), num_files=3)
+    expected: dict = {}
+    for r in merged.orderBy("dir", "pos").collect():
+        expected.setdefault(r["dir"], []).append(r["value"])
+    got = {}
+    for folder in out.glob("dir=*"):
+        text = b"".join(p.read_bytes() for p in sorted(folder.glob("part-*")))
+        got[unquote(folder.name.removeprefix("dir="))] = text.decode("utf-8").split("\n")[:-1]
+    assert got == expected

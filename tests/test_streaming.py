@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
+from signet.streaming import ingest
 from signet.streaming.ingest import read_ingested, start_edge_ingest
 
 LINE_SCHEMA = "path STRING, line_no BIGINT, value STRING"
@@ -49,3 +52,24 @@ def test_restart_resumes_without_repeats(spark, tmp_path):
         ("/g/signed/part-00000", 2, None, None, None, "bad_id"),
         ("/g/signed/part-00000", 4, 5, 6, 1.0, None),
     ]
+
+
+def test_failure_between_the_two_writes_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    src, out = tmp_path / "incoming", tmp_path / "out"
+    src.mkdir()
+    paths = [str(out / name) for name in ("edges", "quarantine", "checkpoint")]
+    drop(spark, src, [("/g/part-00000", 1, "1,2"), ("/g/part-00000", 2, "bad")], "b1")
+    whole = ingest.write_parsed
+
+    def edges_only(parsed, edges_path, quarantine_path):
+        parsed.where("error IS NULL").select("path", "line_no", "src", "dst", "weight").write.parquet(edges_path)
+        raise RuntimeError("stopped between the writes")
+
+    monkeypatch.setattr(ingest, "write_parsed", edges_only)
+    with pytest.raises(StreamingQueryException):
+        start_edge_ingest(spark, str(src), *paths).awaitTermination()
+    monkeypatch.setattr(ingest, "write_parsed", whole)
+    drop(spark, src, [("/g/part-00000", 2, "bad"), ("/g/part-00000", 3, "3,4")], "b2")
+    start_edge_ingest(spark, str(src), *paths).awaitTermination()
+    rows = read_ingested(spark, *paths[:2]).collect()
+    assert sorted((r["line_no"], r["error"]) for r in rows) == [(1, None), (2, "too_few_fields"), (3, None)]
