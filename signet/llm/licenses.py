@@ -1,26 +1,29 @@
-"""Find known licence notices in texts of any length.
+"""Find known licences in texts of any length: whole licence texts and short notices.
 
-A text's word shingles that no template has can't count towards a match, so
-only the others are kept, with their place. Overlapping windows over those
-places are hashed with MinHash, and a window that agrees with a template in one
-of the bands is compared exactly: the share of the template's shingles in it.
+Templates and texts are compared by hashes of their word shingles. Each hash of
+a text that a template has is counted towards it, in overlapping windows of at
+least twice the template's length, so a copy lies whole in one of them. The
+share of the template's shingles in a window is exact.
 
-With bands of one row, a window misses a template of similarity ``s`` with
-probability ``(1 - s) ** bands``: under one in 65,000 at 0.5.
+Some licences are nearly the same text, such as GPL-3.0 and AGPL-3.0. A template
+that largely stands in another licence also needs half of what the other lacks.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signet.llm.expressions import let, window_hashes, words
 
-SHINGLE = 5
-BANDS = 16
+#: As many words as the shortest notices have: "under the MIT License".
+SHINGLE = 4
 LEAST_CONTAINED = 0.75
-#: Window sizes in words; a template is sought in the smallest that is twice its length.
-WINDOWS = (16, 64, 256, 1024, 4096)
+#: The least share of the shingles that tell a template from a near twin.
+LEAST_OWN = 0.5
+SMALLEST_WINDOW = 16
 
 #: Notices as their licences ask for them or as they are commonly written.
 NOTICES = {
@@ -48,68 +51,64 @@ NOTICES = {
 
 
 def _shingles(text: Column) -> Column:
-    """Hashes of five consecutive words, lower-cased and without punctuation."""
+    """Hashes of four consecutive words, lower-cased and without punctuation."""
     return let(words(F.lower(text), "[^a-z0-9]+"), lambda w: window_hashes(w, SHINGLE))
 
 
-def _bands(shingles: Column) -> Column:
-    """The smallest hash of a set under each of ``BANDS`` hash functions, with its number."""
-    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.xxhash64(
-        band, F.array_min(F.transform(shingles, lambda h: F.xxhash64(h, band)))
-    ))
-
-
 def notice_templates(spark: SparkSession, notices: dict[str, str] = NOTICES) -> DataFrame:
     """The built-in notices as ``license, text``."""
     return spark.createDataFrame(list(notices.items()), "license STRING, text STRING")
 
 
-def scan_licenses(docs: DataFrame, templates: DataFrame, most_shingles: int = 50_000) -> DataFrame:
-    """Licence notices in each text: ``doc_id, license, contained, word_at``.
+def _sought(templates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shingles of each template, and what tells it from its near twins.
+
+    A near twin is a template of another licence that holds ``LEAST_CONTAINED``
+    of this one; ``lacking`` has the shingles that each of them lacks.
+    """
+    shingles = _shingles(F.col("text"))
+    rows = templates.select(
+        "license", F.array_distinct(shingles).alias("sought"), F.size(shingles).alias("length")
+    ).where("length > 0").distinct().collect()
+    sets = [set(r["sought"]) for r in rows]
+    holders = defaultdict(list)
+    for i, sought in enumerate(sets):
+        for h in sought:
+            holders[h].append(i)
+    pieces, twins = [], []
+    for i, (license, sought, length) in enumerate(rows):
+        shared = Counter(j for h in sought for j in holders[h] if rows[j]["license"] != license)
+        lacking = {frozenset(sets[i] - sets[j]) for j, n in shared.items() if n >= LEAST_CONTAINED * len(sought)}
+        twins.append((i, [list(one) for one in lacking if one]))
+        window = SMALLEST_WINDOW
+        while window < 2 * (length + SHINGLE - 1):
+            window *= 4
+        pieces += [(h, license, i, len(sought), window // 2) for h in sought]
+    spark = templates.sparkSession
+    return (
+        spark.createDataFrame(pieces, "h BIGINT, license STRING, template INT, n INT, step INT", verifySchema=False),
+        spark.createDataFrame(twins, "template INT, lacking ARRAY<ARRAY<BIGINT>>", verifySchema=False),
+    )
+
+
+def scan_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
+    """Licences in each text: ``doc_id, license, contained, word_at``.
 
     ``contained`` is the largest share of a template's shingles found in one
     window, at least 0.75, and ``word_at`` the first place where it was found.
-    Repeated rows count as one document; null and empty texts match nothing,
-    and neither do templates of fewer than five words. The templates together
-    may have up to ``most_shingles`` shingles; split larger sets over calls.
+    A licence may have several templates. Repeated rows count as one document;
+    null and empty texts match nothing, and neither do templates of fewer than
+    four words. The driver and every executor hold the templates' hashes.
     """
-    known = templates.select("license", F.array_distinct(_shingles(F.col("text"))).alias("sought")).where(
-        F.size("sought") > 0
-    ).withColumn("span", F.element_at(F.filter(
-        F.array(*map(F.lit, WINDOWS)),
-        lambda w: (w >= 2 * (F.size("sought") + SHINGLE - 1)) | (w == WINDOWS[-1])), 1))
-    rows = known.limit(most_shingles + 1).collect()
-    every = sorted({h for r in rows for h in r["sought"]})
-    if len(every) > most_shingles:
-        raise ValueError(f"templates have over {most_shingles} shingles; scan them in several calls")
-    if not every:
-        return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("contained"),
-                           F.lit(0).cast("bigint").alias("word_at")).where(F.lit(False))
-
-    hits = docs.select("doc_id", F.filter(
-        F.transform(_shingles(F.col("text")), lambda h, i: F.struct(h.alias("h"), i.alias("at"))),
-        lambda s: s["h"].isin(every),
-    ).alias("found")).where(F.size("found") > 0)
-
-    spans = sorted({r["span"] for r in rows})
-    sizes = F.explode(F.array(*(F.struct(
-        F.lit(s).alias("span"),
-        F.lit(sorted({h for r in rows if r["span"] == s for h in r["sought"]})).alias("of_span"),
-    ) for s in spans)))
-    placed = hits.select("doc_id", "found", sizes.alias("size")).select(
-        "doc_id", F.col("size.span").alias("span"),
-        F.explode(F.filter("found", lambda s: F.array_contains(F.col("size.of_span"), s["h"]))).alias("s"),
-    )
-    half = F.floor(F.col("s.at") / (F.col("span") / 2))
-    windows = placed.select("doc_id", "span", "s", F.explode(F.array(half, half - 1)).alias("window")).groupBy(
-        "doc_id", "span", "window"
-    ).agg(F.collect_set("s.h").alias("shingles"), F.min("s.at").cast("bigint").alias("word_at"))
-
-    retrieved = windows.select("*", F.explode(_bands(F.col("shingles"))).alias("band")).join(
-        known.select("license", "sought", "span", F.explode(_bands(F.col("sought"))).alias("band")),
-        ["span", "band"],
-    )
-    share = F.size(F.array_intersect("shingles", "sought")) / F.size("sought")
-    return retrieved.select("doc_id", "license", "word_at", share.alias("contained")).where(
-        F.col("contained") >= LEAST_CONTAINED
-    ).groupBy("doc_id", "license").agg(F.max("contained").alias("contained"), F.min("word_at").alias("word_at"))
+    pieces, twins = _sought(templates)
+    places = docs.select("doc_id", F.posexplode(_shingles(F.col("text"))).alias("at", "h"))
+    half = F.floor(F.col("at") / F.col("step"))
+    windows = places.join(F.broadcast(pieces), "h").select(
+        "*", F.explode(F.array(half, half - 1)).alias("window")
+    ).groupBy("doc_id", "license", "template", "n", "window").agg(
+        F.collect_set("h").alias("found"), F.min("at").cast("bigint").alias("word_at"))
+    matches = windows.where(F.size("found") >= LEAST_CONTAINED * F.col("n")).join(F.broadcast(twins), "template")
+    return matches.where(F.forall(
+        "lacking", lambda one: F.size(F.array_intersect(one, "found")) >= LEAST_OWN * F.size(one)
+    )).groupBy("doc_id", "license").agg(
+        F.max(F.size("found") / F.col("n")).alias("contained"), F.min("word_at").alias("word_at"))

@@ -150,6 +150,13 @@ def test_licences_are_found_anywhere_and_only_where_they_are(spark):
     assert found >= set(enumerate(notices)) and not [d for d, _ in found if d >= 100]
 
 
+def test_a_template_of_any_length_is_found(spark):
+    text = " ".join(f"t{i}" for i in range(20_000))
+    table = spark.createDataFrame([(1, f"{'x ' * 9000}{text} y"), (2, text[:60_000])], "doc_id BIGINT, text STRING")
+    got = licenses.scan_licenses(table, licenses.notice_templates(spark, {"long": text})).collect()
+    assert [tuple(r) for r in got] == [(1, "long", 1.0, 9000)]
+
+
 def test_token_ids_match_the_tokenizer():
     bpe = tokens.ByteBpe(packing.tokenizer_file())
     texts = [None, "", " ", "\n", "a\n", "a  b", "a \nb", "a\n b", "\n\na", "a\n\n\nb", " a", "it's don't", "\xa0 \xa0",
