@@ -12,6 +12,7 @@ that largely stands in another licence also needs half of what the other lacks.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +50,85 @@ NOTICES = {
     ),
 }
 
+#: What comes before a licence's name in notices, and what they call each licence.
+LEADS = ("under the", "of the", "licensed under", "released under", "distributed under")
+NAMES = {
+    "0BSD": ("Zero-Clause BSD License", "BSD Zero Clause License"),
+    "AGPL-3.0": ("GNU Affero General Public License version 3", "GNU Affero General Public License v3",
+                 "GNU AGPL v3", "AGPL version 3"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 license"),
+    "Artistic-1.0": ("Artistic License 1.0",),
+    "Artistic-2.0": ("Artistic License 2.0",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-clause BSD license", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-clause BSD license", "New BSD License", "Modified BSD License"),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "Boost Software License 1.0"),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License",),
+    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International License",),
+    "CC-BY-NC-SA-4.0": ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",),
+    "CC-BY-NC-ND-4.0": ("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",),
+    "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License",),
+    "CC-BY-SA-3.0": ("Creative Commons Attribution-ShareAlike 3.0 Unported License",
+                     "Creative Commons Attribution-ShareAlike 3.0 License"),
+    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License",),
+    "CC0-1.0": ("Creative Commons CC0 1.0 Universal", "CC0 1.0 Universal"),
+    "EPL-1.0": ("Eclipse Public License v1.0", "Eclipse Public License 1.0"),
+    "EPL-2.0": ("Eclipse Public License v2.0", "Eclipse Public License v. 2.0", "Eclipse Public License 2.0"),
+    "EUPL-1.2": ("European Union Public Licence v. 1.2", "EUPL, Version 1.2"),
+    "GFDL-1.2": ("GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License, Version 1.3",),
+    "GPL-2.0": ("GNU General Public License version 2", "GNU General Public License v2", "GNU GPL v2", "GPL version 2"),
+    "GPL-3.0": ("GNU General Public License version 3", "GNU General Public License v3", "GNU GPL v3", "GPL version 3"),
+    "ISC": ("ISC License",),
+    "LGPL-2.1": ("GNU Lesser General Public License version 2.1", "GNU Lesser General Public License v2.1",
+                 "GNU LGPL v2.1", "LGPL version 2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License version 3", "GNU Lesser General Public License v3",
+                 "GNU LGPL v3", "LGPL version 3"),
+    "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License, version 1.1", "Mozilla Public License 1.1"),
+    "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
+    "Unlicense": ("The Unlicense",),
+    "Zlib": ("zlib License", "zlib/libpng License"),
+}
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General "
+    "Public License as published by the Free Software Foundation, either version {1} of the License, or (at your "
+    "option) any later version."
+)
+#: Further notices that licences ask for.
+WORDINGS = [
+    ("MIT", "The MIT License (MIT)"),
+    ("AGPL-3.0", _GNU.format("Affero ", "3")),
+    ("GPL-2.0", _GNU.format("", "2")),
+    ("GPL-3.0", _GNU.format("", "3")),
+    ("LGPL-2.1", _GNU.format("Lesser ", "2.1")),
+    ("LGPL-3.0", _GNU.format("Lesser ", "3")),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse "
+                "Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse "
+                "Public License v1.0 which accompanies this distribution, and is available at "
+                "http://www.eclipse.org/legal/epl-v10.html"),
+]
+
 
 def _shingles(text: Column) -> Column:
     """Hashes of four consecutive words, lower-cased and without punctuation."""
     return let(words(F.lower(text), "[^a-z0-9]+"), lambda w: window_hashes(w, SHINGLE))
 
 
-def notice_templates(spark: SparkSession, notices: dict[str, str] = NOTICES) -> DataFrame:
-    """The built-in notices as ``license, text``."""
-    return spark.createDataFrame(list(notices.items()), "license STRING, text STRING")
+def known_texts() -> list[tuple[str, str]]:
+    """Every built-in template: whole licence texts, notices and short identifiers."""
+    whole = [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8"))
+             for f in files("signet.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")]
+    named = [(license, f"{lead} {name}") for license, names in NAMES.items() for name in names
+             for lead in LEADS]
+    tags = [(license, f"SPDX-License-Identifier: {license}") for license in {*NAMES, *(name for name, _ in whole)}]
+    return sorted({*whole, *NOTICES.items(), *WORDINGS, *named, *tags})
+
+
+def notice_templates(spark: SparkSession, notices: dict[str, str] | None = None) -> DataFrame:
+    """Notices as ``license, text``; without any, all built-in templates."""
+    return spark.createDataFrame(
+        known_texts() if notices is None else list(notices.items()), "license STRING, text STRING")
 
 
 def _sought(templates: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -150,6 +150,19 @@ def test_licences_are_found_anywhere_and_only_where_they_are(spark):
     assert found >= set(enumerate(notices)) and not [d for d, _ in found if d >= 100]
 
 
+def test_whole_licences_and_common_notices_are_told_apart(spark):
+    whole = {name: text for name, text in licenses.known_texts() if len(text) > 500}
+    assert {"AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "ISC", "MIT", "Unlicense"} <= set(whole)
+    texts = [*whole.items(), ("MIT", "It is licensed under the MIT License."), ("GPL-2.0", "# SPDX-License-Identifier: GPL-2.0-only"),
+             ("EPL-2.0", "made available under the Eclipse Public License 2.0"), ("LGPL-3.0", "under the terms of the GNU LGPL, version 3 of the GNU Lesser General Public License v3")]
+    table = spark.createDataFrame([(i, f"some words {t} more words") for i, (_, t) in enumerate(texts)], "doc_id BIGINT, text STRING")
+    found = collections.defaultdict(set)
+    for r in licenses.scan_licenses(table, licenses.notice_templates(spark)).collect():
+        found[r["doc_id"]].add(r["license"])
+    parts = {"MIT text", "Apache-2.0 text", "BSD"}
+    assert [found[i] - parts for i in range(len(texts))] == [{name} for name, _ in texts]
+
+
 def test_a_template_of_any_length_is_found(spark):
     text = " ".join(f"t{i}" for i in range(20_000))
     table = spark.createDataFrame([(1, f"{'x ' * 9000}{text} y"), (2, text[:60_000])], "doc_id BIGINT, text STRING")
