@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -49,15 +50,24 @@ CLOSES = {
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
 }
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
-_APART = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|"
-    r"consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|sidebar|side|"
-    r"complementary|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|footer|contentinfo|comments?|"
-    r"repl(?:y|ies)|discussion|disqus|share|sharing|social|related|recommended|widget|toolbar|search)"
-    r"(?:$|[\s_-])", re.I)
-_TOP = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?:$|[\s_-])", re.I)
+#: Whole names of elements beside the text. Parts of names say little: "has-sidebar" is
+#: a page's wrapper, and "side-by-side" a layout.
+APART = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising ad-banner ad-container ad-slot sponsor "
+    "sponsored promo promotion banner cookie cookies cookie-banner cookie-consent cookie-notice consent gdpr "
+    "notice notices alert popup modal overlay newsletter newsletter-signup subscribe signup login sidebar side-bar "
+    "sidebar-left sidebar-right left-sidebar right-sidebar widget-area side complementary menu main-menu nav-menu "
+    "nav navbar main-nav site-nav navigation main-navigation site-navigation post-navigation breadcrumb breadcrumbs "
+    "pagination pager footer site-footer page-footer contentinfo comment comments comment-list comment-form "
+    "comments-area comments-section reply replies disqus disqus_thread share sharing share-buttons social "
+    "social-links social-share social-media related related-posts related-articles recommended widget toolbar "
+    "search search-form".split()
+)
+TOP = frozenset("header masthead topbar top-bar site-header".split())
+#: The id of these is the anchor of a title, such as "related" or "search" in a manual.
+ANCHORED = frozenset("section h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass
@@ -71,7 +81,7 @@ class Page:
 
 def parse(html: str) -> Page:
     """Elements and texts of a page; closing tags may be missing."""
-    page, stack, at = Page(), [], 0
+    page, stack, named, at = Page(), [], [], 0
 
     def close(depth: int) -> None:
         for element in stack[depth:]:
@@ -111,17 +121,20 @@ def parse(html: str) -> Page:
         if tag in VOID:
             page.items.append(" " if tag == "br" else "")
             continue
-        names = " ".join(filter(None, (x for m in _NAMES.findall(found[3]) for x in m)))
+        names = {name for kind, *values in _NAMES.findall(found[3]) if tag not in ANCHORED or kind.lower() != "id"
+                 for name in "".join(values).lower().split()}
         inside = any(e[0] in ("article", "main") for e in stack)
-        apart = (tag in DROPPED or bool(names and _APART.search(names)) or bool(_HIDDEN.search(found[3]))
-                 or (not inside and (tag == "header" or bool(names and _TOP.search(names)))))
+        apart = tag in DROPPED or bool(_HIDDEN.search(found[3])) or (not inside and tag == "header")
+        by_name = not apart and not (names.isdisjoint(APART) and (inside or names.isdisjoint(TOP)))
         if tag in ("html", "body", "main") or (tag == "article" and not inside):
-            apart = False
+            apart = by_name = False
         alone = all(e[0] in ("html", "body") for e in stack)
         removable = tag in BLOCKS and tag not in ("html", "body", "main", "article") and (
             alone or tag not in PROSE)
         element = [tag, len(page.items), None, removable, apart]
         page.elements.append(element)
+        if by_name:
+            named.append(element)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>|\Z", re.I).search(html, at)
             at, element[2] = end.end(), len(page.items)
@@ -130,9 +143,30 @@ def parse(html: str) -> Page:
     if at < len(html):
         page.items.append(unescape(html[at:]))
     close(0)
+    if named:
+        drop_named(page, named)
     return page
 
 
+def drop_named(page: Page, named: list[list]) -> None:
+    """Drop elements for their names, unless they hold the page's text.
+
+    That is its main element, its longest article or over half of what its other
+    elements leave. Shorter articles don't count: comments and teasers are some.
+    """
+    length = [len((x or "").strip()) for x in page.items]
+    for _, first, end, _, apart in page.elements:
+        if apart:
+            length[first:end] = [0] * (end - first)
+    before = [0, *accumulate(length)]
+    size = lambda element: before[element[2]] - before[element[1]]
+    held = [e for e in page.elements if e[0] == "main" and size(e)]
+    held += sorted((e for e in page.elements if e[0] == "article" and size(e)), key=size)[-1:]
+    for element in named:
+        element[4] = 2 * size(element) <= before[-1] and not any(
+            e is not element and element[1] <= e[1] and e[2] <= element[2] for e in held)
+
+
 def subtree_hashes(page: Page) -> Iterator[tuple[int, list]]:
     """A hash of each removable element's tag and text, with the element."""
     for element in page.elements:

@@ -248,3 +248,13 @@ def test_main_text_without_what_the_site_repeats(spark):
         spark.createDataFrame(pages, "page_id BIGINT, url STRING, html STRING")).collect()}
     assert got[3]["text"] == "Head 3\n\nOne & two lines 3\n\nThe same line" and got[3]["n_chars"] == len(got[3]["text"])
     assert (got[90]["text"], got[91]["text"], got[92]["text"]) == ("", "", "plain text <")
+
+
+def test_names_that_only_contain_a_word_keep_their_text():
+    text = lambda html: main_text.main_text(main_text.parse(html))
+    assert text("<div class='content-sidebar-wrap has-sidebar'><article><p>The story</article></div>") == "The story"
+    assert text("<article><p>One<section id='discussion'><p>Two</section><div class='side-by-side'>Three</div>"
+                "<h2 id=search>Four</h2></article>") == "One\n\nTwo\n\nThree\n\nFour"
+    assert text("<div class='widget'><article>A long enough story</article></div>"
+                "<ol class='comments'><li><article>me too</article></ol>") == "A long enough story"
+    assert text("<div id='overlay'><p>Nearly all of the page</div><div class='sidebar'>Links</div>") == "Nearly all of the page"
