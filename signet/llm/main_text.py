@@ -20,17 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signet.llm.batches import text_slices
+from signet.llm.batches import sent_if_small, text_slices
 from signet.session import materialize
 
-#: A subtree is a template on a host if it recurs on so many different pages,
-#: and on this share of them.
+#: A subtree is a template on a host if it recurs on so many different pages, however many the host has.
 LEAST_PAGES = 3
-LEAST_SHARE = 0.1
 #: Running text may repeat a sentence on many pages, so these elements are only
 #: templates where they stand by themselves, directly in the page's body.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li td th dt dd blockquote pre caption figcaption".split())
-#: Templates of all hosts are sent to every task up to this number, else joined.
+#: Templates of all hosts are sent to every task up to this number, else joined to the pages' subtrees.
 SENT_TEMPLATES = 200_000
 
 RAW = frozenset("script style textarea title noscript iframe xmp".split())
@@ -167,24 +165,24 @@ def drop_named(page: Page, named: list[list]) -> None:
             e is not element and element[1] <= e[1] and e[2] <= element[2] for e in held)
 
 
-def subtree_hashes(page: Page) -> Iterator[tuple[int, list]]:
-    """A hash of each removable element's tag and text, with the element."""
+def subtree_hashes(page: Page, host: str) -> Iterator[tuple[int, list]]:
+    """A hash of the host and each removable element's tag and text, with the element."""
     for element in page.elements:
         tag, first, end, removable, _ = element
         if not removable:
             continue
         text = " ".join("\n".join("\0" if x is None else x for x in page.items[first:end]).split())
         if text.replace("\0", "").strip():
-            digest = blake2b(f"{tag} {text}".encode("utf-8", "replace"), digest_size=8).digest()
+            digest = blake2b(f"{host} {tag} {text}".encode("utf-8", "replace"), digest_size=8).digest()
             yield int.from_bytes(digest, "little", signed=True), element
 
 
-def main_text(page: Page, templates: frozenset[int] | set[int] = frozenset()) -> str:
+def main_text(page: Page, host: str = "", templates: frozenset[int] | set[int] = frozenset()) -> str:
     """Blocks of the page's articles, or of all of it where it has none."""
     keep = [True] * len(page.items)
     gone = [e for e in page.elements if e[4]]
     if templates:
-        gone += [e for h, e in subtree_hashes(page) if h in templates]
+        gone += [e for h, e in subtree_hashes(page, host) if h in templates]
     for _, first, end, *_ in gone:
         keep[first:end] = [False] * (end - first)
     for kind in ("article", "main"):
@@ -207,56 +205,72 @@ def host_of(url: Column) -> Column:
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """``host, templates``: hashes of the subtrees that recur on each host.
+    """``subtree``: hashes of the subtrees that recur on their host.
 
     Copies of one page count once, so an article that many pages repeat is no
-    template. A host has at most ``elements per page / LEAST_SHARE`` templates.
+    template.
     """
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            hosts, found, contents = [], [], []
+            found, contents = [], []
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
                 page = parse(html.as_py() or "")
                 content = int.from_bytes(blake2b(
                     main_text(page).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-                every = {h for h, _ in subtree_hashes(page)} | {0}
-                hosts += [host] * len(every)
+                every = {h for h, _ in subtree_hashes(page, host)}
                 found += every
                 contents += [content] * len(every)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(found, pa.int64()), pa.array(contents, pa.int64())],
-                ["host", "subtree", "content"])
+                [pa.array(found, pa.int64()), pa.array(contents, pa.int64())], ["subtree", "content"])
 
     seen = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(
-        hashes, "host STRING, subtree BIGINT, content BIGINT")
-    counted = seen.distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
-    counted = materialize(counted.where(f"subtree = 0 or n >= {LEAST_PAGES}"), "subtrees")
-    whole = counted.where("subtree = 0").select("host", F.col("n").alias("n_pages"))
-    return counted.where("subtree != 0").join(whole, "host").where(
-        F.col("n") >= LEAST_SHARE * F.col("n_pages")
-    ).groupBy("host").agg(F.collect_set("subtree").alias("templates"))
+        hashes, "subtree BIGINT, content BIGINT")
+    return seen.distinct().groupBy("subtree").agg(F.count("*").alias("n")).where(
+        f"n >= {LEAST_PAGES}").select("subtree")
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def page_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """``page_key, templates``: the templates that each page with any holds."""
+    def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            keys, found = [], []
+            for key, html, host in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                every = {h for h, _ in subtree_hashes(parse(html.as_py() or ""), host)}
+                found += every
+                keys += [key] * len(every)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.int64()), pa.array(found, pa.int64())], ["page_key", "subtree"])
+
+    return pages.select("page_key", "html", "host").mapInArrow(subtrees, "page_key BIGINT, subtree BIGINT").join(
+        sent_if_small(templates), "subtree").groupBy("page_key").agg(F.collect_set("subtree").alias("templates"))
+
+
+def extract_main_text(pages: DataFrame, most_sent: int = SENT_TEMPLATES) -> DataFrame:
     """``page_id, url, text, n_chars`` of every row of ``pages``.
 
     Null and empty pages give an empty text. Repeated rows give equal texts.
     White space inside a block becomes one space; blocks follow in page order
-    with an empty line between them. Other columns are ignored.
+    with an empty line between them. Other columns are ignored. Over
+    ``most_sent`` templates are joined to the pages instead of sent to all tasks.
     """
     templates = materialize(site_templates(pages), "templates")
-    total = templates.agg(F.coalesce(F.sum(F.size("templates")), F.lit(0))).first()[0]
+    few = templates.count() <= most_sent
+    sent = frozenset(r[0] for r in templates.collect()) if few else frozenset()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2):
-            texts = [main_text(parse(html.as_py() or ""), set(known.as_py() or ()))
-                     for html, known in zip(batch.column(2), batch.column(3))]
+            texts = [main_text(parse(html.as_py() or ""), host, sent if few else set(known.as_py() or ()))
+                     for html, host, known in zip(batch.column(2), batch.column(3).to_pylist(), batch.column(4))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                  pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    known = F.broadcast(templates) if total <= SENT_TEMPLATES else templates
-    return pages.select(
-        F.col("page_id").cast("bigint"), F.col("url").cast("string"), "html", host_of(F.col("url")).alias("host")
-    ).join(known, "host", "left").select("page_id", "url", "html", "templates").mapInArrow(
+    rows = pages.select(
+        F.col("page_id").cast("bigint"), F.col("url").cast("string"), "html", host_of(F.col("url")).alias("host"))
+    if few:
+        rows = rows.withColumn("templates", F.lit(None).cast("array<bigint>"))
+    else:
+        rows = rows.withColumn("page_key", F.xxhash64("host", "html"))
+        rows = rows.join(page_templates(rows, templates), "page_key", "left")
+    return rows.select("page_id", "url", "html", "host", "templates").mapInArrow(
         extract, "page_id BIGINT, url STRING, text STRING, n_chars BIGINT")

@@ -258,3 +258,13 @@ def test_names_that_only_contain_a_word_keep_their_text():
     assert text("<div class='widget'><article>A long enough story</article></div>"
                 "<ol class='comments'><li><article>me too</article></ol>") == "A long enough story"
     assert text("<div id='overlay'><p>Nearly all of the page</div><div class='sidebar'>Links</div>") == "Nearly all of the page"
+
+
+@pytest.mark.parametrize("most_sent", [1000, 0])
+def test_a_section_menu_on_few_pages_of_a_large_host_goes(spark, most_sent):
+    menu = "<div><a>Sports</a><a>Chess</a></div>"
+    pages = [(i, f"http://host.example/{i}", f"<body>{menu if i < 4 else ''}<div>Story {i}</div></body>") for i in range(60)]
+    pages += [(90, "http://other.example/", f"<body>{menu}<div>Story</div></body>"), (91, None, None), pages[0]]
+    table = spark.createDataFrame(pages, "page_id BIGINT, url STRING, html STRING")
+    got = [(r["page_id"], r["text"]) for r in main_text.extract_main_text(table, most_sent).collect()]
+    assert sorted(got) == sorted([(i, f"Story {i}") for i in range(60)] + [(0, "Story 0"), (90, "SportsChess\n\nStory"), (91, "")])
