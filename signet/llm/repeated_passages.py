@@ -7,12 +7,17 @@ windows that share that choice travel under its hash. Where it occurs once, the
 run is dropped; where it repeats, its windows are extended to their full length
 and the earliest occurrence of each is found. Longer windows add levels.
 
+Most choices have few rows, which one batch holds and decides. Only where a
+choice goes on over several batches, its windows are dealt out again, by their
+own hash, so a very common one is spread over all tasks.
+
 Within a slice of documents, later occurrences are found before the shuffle, so
 a passage that very many documents share sends one row per slice.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,13 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signet.llm.batches import text_slices
+from signet.llm.batches import SLICE_BYTES, text_slices
 from signet.llm.hashing import hash_words
 from signet.llm.tokens import gather
 
 WINDOW = 20
-#: Bytes kept of a full window's hash; windows are only compared under one 64-bit hash.
-KEPT_BYTES = 5
 _RUNS = "level_key BIGINT, doc_id BIGINT, start INT, n INT, windows BINARY"
 _FULL = "level_key BIGINT, full BIGINT, doc_id BIGINT, start INT, n INT"
 
@@ -69,42 +72,55 @@ def _window_runs(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
     follows[1:] = (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + 1) & (later[1:] == later[:-1])
     follows[1:] &= later[1:] | (key[1:] == key[:-1])
     starts, lengths = _runs(follows)
-    sent = np.ascontiguousarray(full).view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES].tobytes()
-    windows = [None if gone else sent[KEPT_BYTES * s:KEPT_BYTES * (s + n)]
+    sent = full.tobytes()
+    windows = [None if gone else sent[8 * s:8 * (s + n)]
                for s, n, gone in zip(starts.tolist(), lengths.tolist(), later[starts].tolist())]
-    # Runs that are settled only pass through: any key will do, so they spread by place.
-    keys = np.where(later[starts], full[starts], key[starts]).view(np.int64)
+    # Runs that are settled only pass through: any key will do, so they spread by document.
+    keys = np.where(later[starts], doc[starts], key[starts].view(np.int64))
     return pa.RecordBatch.from_arrays(
         [pa.array(keys), pa.array(doc[starts]), pa.array(start[starts].astype(np.int32)),
          pa.array(lengths.astype(np.int32)), pa.array(windows, pa.binary())],
         ["level_key", "doc_id", "start", "n", "windows"])
 
 
-def _extended(batch: pa.RecordBatch, repeats: np.ndarray) -> pa.RecordBatch:
-    """One row per full window of the runs that repeat; settled runs stay whole."""
+def _extended(batch: pa.RecordBatch, repeats: np.ndarray, goes_on: np.ndarray) -> pa.RecordBatch:
+    """Runs of places whose window occurs earlier in the batch, and settled runs as they are.
+
+    For keys that go on in other batches, also one row with the first place of each full window.
+    """
     key, doc, start, n = (batch.column(i).to_numpy() for i in range(4))
     settled = batch.column(4).is_null().to_numpy(zero_copy_only=False)
     open_runs = np.flatnonzero(repeats & ~settled)
     count = n[open_runs].astype(np.int64)
     run = np.repeat(open_runs, count)
-    data = b"".join(batch.column(4).take(pa.array(open_runs)).to_pylist())
-    full = np.zeros((len(run), 8), np.uint8)
-    full[:, :KEPT_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, KEPT_BYTES)
-    step = gather(np.zeros(len(count), np.int64), count)
-    done = np.flatnonzero(settled)
+    full = np.frombuffer(b"".join(batch.column(4).take(pa.array(open_runs)).to_pylist()), np.int64)
+    at = start[run] + gather(np.zeros(len(count), np.int64), count)
+    order = np.lexsort((at, doc[run], full, key[run]))
+    run, full, at = run[order], full[order], at[order]
+    place = doc[run]
+
+    new = np.ones(len(run), bool)
+    new[1:] = (key[run][1:] != key[run][:-1]) | (full[1:] != full[:-1])
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    later = np.flatnonzero((place != place[first]) | (at != at[first]))
+    later = later[np.lexsort((at[later], place[later]))]
+    follows = np.zeros(len(later), bool)
+    follows[1:] = (place[later][1:] == place[later][:-1]) & (at[later][1:] == at[later][:-1] + 1)
+    starts, lengths = _runs(follows)
+    later, sent, done = later[starts], np.flatnonzero(new & goes_on[run]), np.flatnonzero(settled)
     columns = [
-        np.concatenate([key[run], key[done]]),
-        np.concatenate([full.view(np.int64).ravel(), np.full(len(done), -1)]),
-        np.concatenate([doc[run], doc[done]]),
-        np.concatenate([start[run] + step, start[done]]).astype(np.int32),
-        np.concatenate([np.zeros(len(run)), n[done]]).astype(np.int32),
+        np.concatenate([key[run][sent], place[later], doc[done]]),
+        np.concatenate([full[sent], np.full(len(later) + len(done), -1)]),
+        np.concatenate([place[sent], place[later], doc[done]]),
+        np.concatenate([at[sent], at[later], start[done]]).astype(np.int32),
+        np.concatenate([np.zeros(len(sent)), lengths, n[done]]).astype(np.int32),
     ]
     return pa.RecordBatch.from_arrays(
         [pa.array(c) for c in columns], ["level_key", "full", "doc_id", "start", "n"])
 
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Full windows of the runs whose key other rows share; rows come sorted by key.
+    """What the full windows of runs with a shared key settle; rows come sorted by key.
 
     The last row of each batch is held back until the next row's key is known.
     """
@@ -117,11 +133,12 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = batch.column(0).to_numpy()
         equal = key[1:] == key[:-1]
         repeats = np.append(False, equal) | np.append(equal, False)
+        goes_on = (key == key[0]) & held_repeats | (key == key[-1])
         repeats[0] |= held_repeats
         held, held_repeats = batch.slice(len(key) - 1), bool(repeats[-1])
-        yield _extended(batch.slice(0, len(key) - 1), repeats[:-1])
+        yield _extended(batch.slice(0, len(key) - 1), repeats[:-1], goes_on[:-1])
     if held is not None:
-        yield _extended(held, np.array([held_repeats]))
+        yield _extended(held, np.array([held_repeats]), np.array([True]))
 
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +174,7 @@ def repeated_runs(docs: DataFrame, size: int = WINDOW) -> DataFrame:
 
     runs = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text").mapInArrow(slices, _RUNS)
     full = runs.repartition("level_key").sortWithinPartitions("level_key").mapInArrow(_extend, _FULL)
-    later = full.sortWithinPartitions("level_key", "full", "doc_id", "start").mapInArrow(
+    later = full.repartition("level_key", "full").sortWithinPartitions("level_key", "full", "doc_id", "start").mapInArrow(
         _later, "doc_id BIGINT, run BIGINT")
     return later.groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
 
@@ -171,13 +188,17 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     words; rows that repeat a ``doc_id`` count as one document, and rows without
     one keep everything. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            texts = [None if t is None else zlib.compress(t, 1) for t in batch.column(1).cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "packed"])
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            out = []
-            for text, runs in zip(batch.column(1), batch.column(2)):
-                words = (text.as_py() or "").encode().split()
+        for batch in batches:
+            out, length, done = [], 0, 0
+            for i, (text, runs) in enumerate(zip(batch.column(1), batch.column(2)), 1):
+                text = zlib.decompress(text.as_py()) if text.is_valid else b""
+                words = text.split()
                 kept = words
                 if runs.is_valid:
                     runs = np.asarray(runs.values)
@@ -187,10 +208,15 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
                     np.add.at(change, start + (runs & 0xFFFFFFFF) + size - 1, -1)
                     kept = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
                 out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
-            columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.string()))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *columns], ["doc_id", "n_words", "n_removed", "kept_text"])
-
+                length += len(text)
+                if length >= SLICE_BYTES or i == batch.num_rows:
+                    columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.string()))]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(done, len(out)), *columns], ["doc_id", "n_words", "n_removed", "kept_text"])
+                    out, length, done = [], 0, i
+
+    # Texts are shuffled to meet their runs; packed, they take less disk.
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(packed, "doc_id BIGINT, packed BINARY")
     return texts.join(repeated_runs(docs, size), "doc_id", "left").mapInArrow(
         keep, "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, kept_text STRING")
 

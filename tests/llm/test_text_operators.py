@@ -92,6 +92,32 @@ def test_repeated_passages_match_a_scan(docs, no_docs):
     assert rows(repeated_passages.remove_repeated_passages(no_docs)) == []
 
 
+def test_windows_under_one_key_are_compared_by_their_whole_hash(monkeypatch):
+    def windows(self, size):
+        n = np.arange(len(self.hashes) - size + 1, dtype=np.uint64)
+        return n << np.uint64(40) if size == 20 else np.zeros(len(n), np.uint64)
+
+    monkeypatch.setattr(repeated_passages.hash_words.__globals__["Words"], "windows", windows)
+    batch = pa.record_batch([pa.array([1, 2]), pa.array(["a " * 30, "b " * 30])], ["doc_id", "text"])
+    runs = repeated_passages._window_runs(batch, 20)
+    full = pa.Table.from_batches(repeated_passages._extend(iter([runs]))).sort_by(
+        [(c, "ascending") for c in ("level_key", "full", "doc_id", "start")]).combine_chunks()
+    assert sum(b.num_rows for b in repeated_passages._later(iter(full.to_batches()))) == 0
+
+
+def test_passages_over_many_batches_give_the_same(spark, docs):
+    want = rows(repeated_passages.remove_repeated_passages(docs))
+    passage = corpus()[10][1]
+    many = spark.createDataFrame([(i, f"a{i} {passage} b{i}") for i in range(50)], "doc_id BIGINT, text STRING").repartition(9)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        assert rows(repeated_passages.remove_repeated_passages(docs)) == want
+        kept = {r["doc_id"]: r["kept_text"] for r in repeated_passages.remove_repeated_passages(many).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert kept == {i: f"a{i} b{i}" if i else f"a0 {passage} b0" for i in range(50)}
+
+
 @pytest.mark.parametrize("block", [200_000, 5])
 def test_contamination_matches_a_scan(spark, docs, no_docs, block):
     passage = corpus()[10][1]
