@@ -218,6 +218,11 @@ def test_packing_places_every_token_once(docs, no_docs):
     assert rows(packing.pack_documents(no_docs)) == []
 
 
+def test_packing_weighs_attention_and_documents_too():
+    bins, _ = packing.best_fit(np.array([1500, 1000, 600, 200]), packing.Limits())
+    assert bins.tolist() == [0, 1, 1, 0]  # by tokens alone, the last one would fit best in 1
+
+
 def test_chat_round_trip(spark):
     tricky = "\\<turn user>\\\\</turn>\n<image 0> ok\\"
     turns = [(1, 0, "user", tricky), (1, 1, "assistant", tricky), (1, 2, "assistant", None), (2, 0, None, "hi"), (2, None, "a>b", "")]
