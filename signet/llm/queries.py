@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signet.llm.decontaminate import contamination_report
+from signet.llm.fill_in_middle import example_report
 from signet.llm.licenses import notice_templates, scan_licenses
 from signet.llm.main_text import extract_main_text
 from signet.llm.near_duplicates import near_duplicate_groups
@@ -60,3 +61,8 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices found in the documents."""
     return scan_licenses(read_table(spark, tables_dir, "documents"), notice_templates(spark))
+
+
+def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle example, as lengths and digests."""
+    return example_report(read_table(spark, tables_dir, "documents"))
