@@ -47,11 +47,10 @@ def signatures(text: Column) -> Column:
         content = let(
             F.filter(positions(0, F.size(w) - 1), lambda i: ~F.get(w, i).isin(COMMON_WORDS)),
             lambda c: F.when(F.size(c) > 0, c).otherwise(positions(0, F.size(w) - 1)))
-        every = (F.size(w) < SHORT_TEXT) | (F.size(content) == F.size(w))
         return let(content, lambda c: F.transform(
             F.filter(
                 F.transform(c, lambda at, k: F.struct(at.alias("at"), k.alias("k"))),
-                lambda s: every | (s["k"] == 0) | (F.get(c, s["k"] - 1) != s["at"] - 1)),
+                lambda s: (F.size(w) < SHORT_TEXT) | (F.size(c) == F.size(w)) | (s["k"] == 0) | (F.get(c, s["k"] - 1) != s["at"] - 1)),
             lambda s: F.hash(F.get(w, s["at"] - 1), *(F.get(w, F.get(c, s["k"] + j)) for j in range(CHAIN))),
         ))
 
