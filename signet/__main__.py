@@ -4,7 +4,7 @@
     python -m signet pivot <edges> <out_dir> [--seed 42]
     python -m signet verify-clustering <edges> <clustering>
     python -m signet verify-matching <edges> <matching>
-    python -m signet compact <in_dir> <out_dir> [--num-files 1]
+    python -m signet compact <in_dir> <out_dir> [--num-files N]
 
 Inputs are directories (or files) of headerless comma-separated part files;
 ``bucketed`` reads ``src,dst[,weight]`` lines, the others read two ids per
@@ -93,7 +93,7 @@ def main(argv: list[str] | None = None) -> int:
     k = sub.add_parser("compact", help="merge part files in order")
     k.add_argument("in_dir")
     k.add_argument("out_dir")
-    k.add_argument("--num-files", type=int, default=1)
+    k.add_argument("--num-files", type=int, default=None, help="default: as many as the input needs")
     k.set_defaults(run=_compact)
     i = sub.add_parser("ingest", help="add newly arrived edge lines to an edge table and a quarantine")
     i.add_argument("source", help="folder of Parquet line records: path, line_no, value")

@@ -19,9 +19,9 @@ Scale notes
   ``ceil(1/alpha)`` rounds serves every trial.
 * Repeated rows are pre-aggregated into ``(src, dst, n_pos, n_neg)`` once; the
   gain of a label is a sum over these counts, so the result is unchanged.
-* The pair counts are written once, with an array of the source's bucket
-  under each trial's seed; a round explodes only the rows whose source lies
-  in its bucket, so storage does not grow with the number of trials.
+* The pair counts are written once per trial, in one folder per bucket of their
+  source, so a round reads its own bucket's rows and no others. Trials can run
+  in batches where this table would be too large.
 * Every round's labels are written to the shared scratch folder, which cuts
   the lineage and keeps Catalyst's size estimates honest.
 * Hubs skew the join on ``dst`` and a giant cluster skews the relabel join on
@@ -77,34 +77,6 @@ def initial_state(
     )
 
 
-def bucketed_counts(
-    counts: DataFrame, seeds: list[int], alpha: float | Fraction = DEFAULT_ALPHA
-) -> DataFrame:
-    """Pair counts with the bucket of their source under each trial's seed.
-
-    Output: ``src, dst, n_pos, n_neg, buckets`` where ``buckets[t]`` is the
-    source's bucket in trial ``t``. The table is stored once, not once per
-    trial.
-    """
-    return counts.select(
-        "src",
-        "dst",
-        "n_pos",
-        "n_neg",
-        F.array(*[bucket_of(rank_hash("src", s), alpha) for s in seeds]).alias("buckets"),
-    )
-
-
-def active_edges(bcounts: DataFrame, bucket: int) -> DataFrame:
-    """Rows of each trial whose source lies in ``bucket``:
-    ``trial, src, dst, n_pos, n_neg``."""
-    return (
-        bcounts.select("src", "dst", "n_pos", "n_neg", F.posexplode("buckets").alias("trial", "b"))
-        .where(F.col("b") == bucket)
-        .select(F.col("trial").cast("int").alias("trial"), "src", "dst", "n_pos", "n_neg")
-    )
-
-
 def trial_edges(
     counts: DataFrame, seeds: list[int], alpha: float | Fraction = DEFAULT_ALPHA
 ) -> DataFrame:
@@ -122,6 +94,11 @@ def trial_edges(
     )
 
 
+def pair_counts(pairs: DataFrame) -> DataFrame:
+    """The counts of every pair, once, from a table that repeats them per trial."""
+    return pairs.where(F.col("trial") == 0).select("src", "dst", "n_pos", "n_neg")
+
+
 def cluster_gains(active_edges: DataFrame, state: DataFrame | None) -> DataFrame:
     """Gain of each active source towards each label its destinations hold.
 
@@ -272,19 +249,19 @@ def run_rounds(
 ) -> tuple[Stored, Stored]:
     """Run every bucket round for the given seeds (one trial per seed).
 
-    Returns ``(labels, bcounts)``: the stored final ``trial, id, cluster_id``
-    table and the stored pair counts with per-trial source
-    buckets; the caller releases them when done.
+    Returns ``(labels, pairs)``: the stored final ``trial, id, cluster_id``
+    table and the stored pair counts of every trial by the bucket of their
+    source; the caller releases them when done.
     """
-    bcounts = store(bucketed_counts(sign_counts(checked_edges(edges)), seeds, alpha), "pair-counts")
-    verts = vertex_set(bcounts.df) if verts is None else verts.select("id").distinct()
+    pairs = store(trial_edges(sign_counts(checked_edges(edges)), seeds, alpha), "pair-counts", "bucket")
+    verts = vertex_set(pair_counts(pairs.df)) if verts is None else verts.select("id").distinct()
     state = rounds_from_state(
-        lambda b: active_edges(bcounts.df, b),
+        lambda b: pairs.df.where(F.col("bucket") == b).drop("bucket"),
         initial_state(verts, seeds, alpha),
         bucket_count(alpha),
         final_partition_by="trial",
     )
-    return state, bcounts
+    return state, pairs
 
 
 def run_bucketed_trials(
@@ -309,9 +286,9 @@ def run_bucketed_trials(
     cost_parts: list[DataFrame] = []
     for first in range(0, trials, batch):
         seeds = [seed + t for t in range(first, min(trials, first + batch))]
-        state, bcounts = run_rounds(edges, seeds, alpha, verts)
+        state, pairs = run_rounds(edges, seeds, alpha, verts)
         trial = F.col("trial") + first if first else F.col("trial")
-        costs_of = listed_costs(bcounts.df, state.df, len(seeds)).select(trial.alias("trial"), "cost")
+        costs_of = listed_costs(pair_counts(pairs.df), state.df, len(seeds)).select(trial.alias("trial"), "cost")
         labels = state.df.select(trial.cast("int").alias("trial"), "id", "cluster_id")
         part = (
             labels.sparkSession.range(len(seeds))
@@ -327,7 +304,7 @@ def run_bucketed_trials(
             )
         )
         cost_parts.append(materialize(part.coalesce(1), "trial-costs-batch"))
-        release(bcounts)
+        release(pairs)
         label_parts.append(labels)
     costs = cost_parts[0]
     for part in cost_parts[1:]:
@@ -365,8 +342,8 @@ def bucketed_clustering(
 ) -> DataFrame:
     """One bucketed trial with ``seed``: ``id, cluster_id`` after the last bucket."""
     _check_params(1, alpha)
-    state, bcounts = run_rounds(edges, [seed], alpha, verts)
-    release(bcounts)
+    state, pairs = run_rounds(edges, [seed], alpha, verts)
+    release(pairs)
     return state.df.select("id", "cluster_id")
 
 

@@ -47,16 +47,17 @@ def _earlier(h_a, id_a, h_b, id_b):
 def earlier_arcs(edges: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Arcs ``(v, u, h_u)`` from each vertex to each earlier positive neighbour.
 
-    An edge's place in the order follows from its two ids, so each row is turned
-    where it is read and only distinct arcs are shuffled.
+    Repeated rows are merged first, so each pair is hashed once.
     """
-    pairs = edges.where(links("weight") & (F.col("src") != F.col("dst"))).select("src", "dst")
-    forward = _earlier(rank_hash("dst", seed), F.col("dst"), rank_hash("src", seed), F.col("src"))
-    arcs = pairs.select(
-        F.when(forward, F.col("src")).otherwise(F.col("dst")).alias("v"),
-        F.when(forward, F.col("dst")).otherwise(F.col("src")).alias("u"),
+    pairs = edges.where(links("weight") & (F.col("src") != F.col("dst"))).select(
+        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    ranked = pairs.select("a", "b", rank_hash("a", seed).alias("h_a"), rank_hash("b", seed).alias("h_b"))
+    a_first = _earlier(F.col("h_a"), F.col("a"), F.col("h_b"), F.col("b"))
+    return ranked.select(
+        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"),
+        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
+        F.least("h_a", "h_b").alias("h_u"),
     )
-    return arcs.distinct().withColumn("h_u", rank_hash("u", seed))
 
 
 def _within(arcs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from signet.operators.graph import canonical_edges
 from signet.operators.metrics import clustering_summary, combine, degrees
-from signet.session import materialize
+from signet.session import materialize, release, store
 
 KEY = "solution"
 
@@ -84,7 +84,8 @@ def clustering_checks(verts: DataFrame, rows: DataFrame, key: str | None = KEY)
     repeat the checks.
     """
     keys = [key] if key else []
-    n_vertices = verts.count()
+    held = store(verts.select("id"), "vertices")
+    verts, n_vertices = held.df, held.df.count()
     per_row = _grouped(rows, keys).agg(
         F.count("*").alias("n_rows"), F.count_if(F.col("cluster_id").isNull()).alias("n_null")
     )
@@ -108,7 +109,9 @@ def clustering_checks(verts: DataFrame, rows: DataFrame, key: str | None = KEY)
         (F.lit(n_vertices) - F.coalesce("n_in_graph", z)).cast("bigint").alias("n_missing"),
         F.coalesce("n_extra", z).cast("bigint").alias("n_extra"),
     )
-    return materialize(checks, "clustering-checks")
+    stored = materialize(checks, "clustering-checks")
+    release(held)
+    return stored
 
 
 def valid_clusterings(verts: DataFrame, rows: DataFrame, key: str = KEY) -> DataFrame:

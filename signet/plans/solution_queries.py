@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from signet.operators import graph, metrics, verify
 from signet.plans.tables import signed_edges, solution_rows
 from signet.session import release, scratch_path, store
-from signet.sources.sinks import write_clustering
+from signet.sources.sinks import named_by_folder, write_clustering
 
 KEY = ["solution"]
 
@@ -156,7 +156,8 @@ def total_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _written_lines(spark: SparkSession, tables_dir: str, single_file: bool) -> DataFrame:
     out = scratch_path(spark, "clustering-lines")
     write_clustering(solution_rows(spark, tables_dir), out, single_file, partition_by="solution")
-    return spark.read.schema("value STRING, solution STRING").text(out).select("solution", "value")
+    return spark.read.schema("value STRING, solution STRING").text(out).select(
+        named_by_folder("solution").alias("solution"), "value")
 
 
 def write_clustering_parts(spark: SparkSession, tables_dir: str) -> DataFrame:

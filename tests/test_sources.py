@@ -162,3 +162,20 @@ def test_single_file_is_read_whatever_its_name(spark, tmp_path):
     f.write_bytes(b"0,1\r\n1,1\r\n2,2\r\n")
     got = sorted(tuple(r) for r in parse.read_clustering(spark, str(f)).collect())
     assert got == [(0, 1), (1, 1), (2, 2)]
+
+
+def test_solution_names_survive_as_folders(spark, tmp_path):
+    names = ["", "~", "~x", "a/b=c", " ", "plain", "%41"]
+    rows = spark.createDataFrame([(n, i, 1) for i, n in enumerate(names)], "solution STRING, id BIGINT, cluster_id BIGINT")
+    for single_file in (False, True):
+        sinks.write_clustering(rows, str(tmp_path / "out"), single_file, partition_by="solution")
+        read = spark.read.schema("value STRING, solution STRING").text(str(tmp_path / "out"))
+        got = read.select(sinks.named_by_folder("solution"), "value").collect()
+        assert {tuple(r) for r in got} == {(n, f"{i},1") for i, n in enumerate(names)}
+
+
+def test_compaction_takes_as_many_files_as_needed(spark, export_dir, tmp_path):
+    sinks.compact_parts(spark, str(export_dir), str(tmp_path / "few"))
+    assert len(list((tmp_path / "few").glob("part-*"))) == 1
+    with pytest.raises(ValueError):
+        sinks.compact_parts(spark, str(export_dir), str(tmp_path / "none"), num_files=0)
