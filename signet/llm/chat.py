@@ -33,6 +33,7 @@ DIGEST = (
 )
 _CONTROL = re.compile(r"[\\<>]")
 _ESCAPED = re.compile(r"\\(.)", re.S)
+_PART = re.compile(r"<(\w+) (\d+)>|(?:[^\\<>]|\\.)+", re.S)
 _TURN = re.compile(r"<turn ((?:[^\\<>]|\\.)*)>((?:[^\\<>]|\\.|<\w+ \d+>)*)</turn>\n", re.S)
 
 
@@ -53,8 +54,10 @@ class Flattener:
         self.text: list[str] = []
         self.attachments: list[dict] = []
 
-    def visit(self, part: dict) -> None:
-        getattr(self, f"visit_{part['kind']}", self.visit_unknown)(part)
+    def visit(self, part: dict | None) -> None:
+        """Add one part; a null part adds nothing, and one without a kind is text."""
+        if part:
+            getattr(self, f"visit_{part['kind'] or 'text'}", self.visit_unknown)(part)
 
     def visit_text(self, part: dict) -> None:
         self.text.append(escape(part["text"] or ""))
@@ -92,6 +95,15 @@ def read_turn(formatted: str) -> tuple[str, str]:
     return unescape(found[1]), unescape(found[2])
 
 
+def read_parts(formatted: str) -> list[tuple[str, str | int]]:
+    """The parts of a formatted turn: texts, and the kind and number of each attachment."""
+    found = _TURN.fullmatch(formatted)
+    if not found:
+        raise ValueError("not a formatted turn")
+    return [(part[1], int(part[2])) if part[1] else ("text", unescape(part[0]))
+            for part in _PART.finditer(found[2])]
+
+
 def format_turns(rows: DataFrame) -> DataFrame:
     """Each turn formatted: a conversation's text is its turns' in turn order.
 

@@ -42,6 +42,8 @@ DROPPED = frozenset(
     "head nav footer aside form menu button select datalist dialog svg math canvas object audio video "
     "template".split()
 ) | RAW
+#: Any other tag, or text, ends a head that has no closing tag.
+HEAD_CONTENT = frozenset("base basefont bgsound link meta noscript script style template title".split())
 #: What an opening tag closes if it is open: tag -> (closed tags, tags that stop the search).
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -49,7 +51,9 @@ CLOSES = {
 }
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_VALUES = re.compile(r""""[^"]*"|'[^']*'""")
+_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.I)
+_UNSEEN = re.compile(r"""(?:^|\s)(?:aria-hidden\s*=\s*["']?true|style\s*=\s*(?:"[^"]*|'[^']*)display\s*:\s*none)""", re.I)
 #: Whole names of elements beside the text. Parts of names say little: "has-sidebar" is
 #: a page's wrapper, and "side-by-side" a layout.
 APART = frozenset(
@@ -73,10 +77,16 @@ class Page:
     """A page as text items (``None`` ends a block) and elements over ranges of them."""
 
     items: list[str | None] = field(default_factory=list)
-    #: Per element: tag, first item, end, whether it can be a template, whether its tag or names drop it.
+    #: Per element: tag, first item, end, whether it can be a template (and only as a
+    #: list of links: 2), whether its tag or names drop it.
     elements: list[list] = field(default_factory=list)
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether a tag's attributes hide its element; words inside values don't."""
+    return bool(_HIDDEN.search(_VALUES.sub('""', attributes)) or _UNSEEN.search(attributes))
+
+
 def parse(html: str) -> Page:
     """Elements and texts of a page; closing tags may be missing."""
     page, stack, named, at = Page(), [], [], 0
@@ -96,9 +106,14 @@ def parse(html: str) -> Page:
                 return None
         return None
 
+    def add_text(text: str) -> None:
+        if stack and stack[-1][0] == "head" and not text.isspace():
+            close(len(stack) - 1)
+        page.items.append(unescape(text))
+
     while found := _TOKEN.search(html, at):
         if found.start() > at:
-            page.items.append(unescape(html[at:found.start()]))
+            add_text(html[at:found.start()])
         at, tag = found.end(), (found[2] or "").lower()
         if not tag:
             continue
@@ -109,6 +124,8 @@ def parse(html: str) -> Page:
             elif tag in BLOCKS:
                 page.items.append(None)
             continue
+        if stack and stack[-1][0] == "head" and tag not in HEAD_CONTENT:
+            close(len(stack) - 1)
         if tag in BLOCKS:
             depth = open_place({"p"}, {"table", "td", "th", "button"})
             if depth is not None:
@@ -122,14 +139,14 @@ def parse(html: str) -> Page:
         names = {name for kind, *values in _NAMES.findall(found[3]) if tag not in ANCHORED or kind.lower() != "id"
                  for name in "".join(values).lower().split()}
         inside = any(e[0] in ("article", "main") for e in stack)
-        apart = tag in DROPPED or bool(_HIDDEN.search(found[3])) or (not inside and tag == "header")
+        apart = tag in DROPPED or is_hidden(found[3]) or (not inside and tag == "header")
         by_name = not apart and not (names.isdisjoint(APART) and (inside or names.isdisjoint(TOP)))
         if tag in ("html", "body", "main") or (tag == "article" and not inside):
             apart = by_name = False
         alone = all(e[0] in ("html", "body") for e in stack)
         removable = tag in BLOCKS and tag not in ("html", "body", "main", "article") and (
             alone or tag not in PROSE)
-        element = [tag, len(page.items), None, removable, apart]
+        element = [tag, len(page.items), None, 2 if removable and inside else int(removable), apart]
         page.elements.append(element)
         if by_name:
             named.append(element)
@@ -139,7 +156,7 @@ def parse(html: str) -> Page:
             continue
         stack.append(element)
     if at < len(html):
-        page.items.append(unescape(html[at:]))
+        add_text(html[at:])
     close(0)
     if named:
         drop_named(page, named)
@@ -166,10 +183,22 @@ def drop_named(page: Page, named: list[list]) -> None:
 
 
 def subtree_hashes(page: Page, host: str) -> Iterator[tuple[int, list]]:
-    """A hash of the host and each removable element's tag and text, with the element."""
+    """A hash of the host and each removable element's tag and text, with the element.
+
+    Inside an article, short passages may well recur on a site, so only lists
+    of links count there.
+    """
+    size = [len((x or "").strip()) for x in page.items]
+    linked = [0] * (len(size) + 1)
+    for tag, first, end, *_ in page.elements:
+        if tag == "a":
+            linked[first] += 1
+            linked[end] -= 1
+    every = [0, *accumulate(size)]
+    links = [0, *accumulate(n if depth else 0 for n, depth in zip(size, accumulate(linked)))]
     for element in page.elements:
         tag, first, end, removable, _ = element
-        if not removable:
+        if not removable or (removable == 2 and 2 * (links[end] - links[first]) <= every[end] - every[first]):
             continue
         text = " ".join("\n".join("\0" if x is None else x for x in page.items[first:end]).split())
         if text.replace("\0", "").strip():
@@ -178,22 +207,32 @@ def subtree_hashes(page: Page, host: str) -> Iterator[tuple[int, list]]:
 
 
 def main_text(page: Page, host: str = "", templates: frozenset[int] | set[int] = frozenset()) -> str:
-    """Blocks of the page's articles, or of all of it where it has none."""
+    """Blocks of the page's articles, or of all of it where it has none.
+
+    Articles that hold less than half of the main element's text are teasers
+    beside it, and the whole main element counts.
+    """
     keep = [True] * len(page.items)
     gone = [e for e in page.elements if e[4]]
     if templates:
         gone += [e for h, e in subtree_hashes(page, host) if h in templates]
     for _, first, end, *_ in gone:
         keep[first:end] = [False] * (end - first)
-    for kind in ("article", "main"):
-        ranges = [e for e in page.elements if e[0] == kind and any(
-            keep[i] and (page.items[i] or "").strip() for i in range(e[1], e[2]))]
-        if ranges:
-            inside = [False] * len(keep)
-            for _, first, end, *_ in ranges:
+    size = [len((x or "").strip()) if k else 0 for x, k in zip(page.items, keep)]
+
+    def held(kind: str) -> list[bool]:
+        inside = [False] * len(keep)
+        for tag, first, end, *_ in page.elements:
+            if tag == kind:
                 inside[first:end] = [True] * (end - first)
-            keep = [a and b for a, b in zip(keep, inside)]
-            break
+        return inside
+
+    articles, main = held("article"), held("main")
+    length = sum(n for n, a in zip(size, articles) if a)
+    around = sum(n for n, m in zip(size, main) if m)
+    chosen = articles if length and 2 * length >= around else main if around else None
+    if chosen:
+        keep = [a and b for a, b in zip(keep, chosen)]
     text = "".join("\0" if x is None else x.replace("\0", " ") if k else ""
                    for x, k in zip(page.items, keep))
     return "\n\n".join(block for part in text.split("\0") if (block := " ".join(part.split())))

@@ -30,7 +30,8 @@ EXAMPLES = 12_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+#: A match never starts inside a number, which spares trying each digit of a long one.
+_IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -72,7 +73,7 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
         at = text.find("@", max(at + 1, last))
     if _DIGIT.search(text):
         found += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
-                  if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+                  if all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m[0].split("."))]
         for kind, pattern, low, high in ((2, _CARD, 14, 19), (3, _PHONE, 10, 15)):
             for m in pattern.finditer(text):
                 if m.end() - m.start() >= low:

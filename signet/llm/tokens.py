@@ -10,6 +10,7 @@ that spell out a special token, are encoded whole instead.
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,11 @@ SPLIT_PATTERN = (
 )
 
 
+#: The fast encoder gives up on more white space in a row; such texts go to the slower one.
+MOST_BLANKS = 100_000
+_MANY_BLANKS = re.compile(rf"(?<!\s)\s{{{MOST_BLANKS}}}")
+
+
 def _byte_characters() -> dict[str, int]:
     """The printable character that the vocabulary file writes for each byte."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -66,6 +72,14 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text; nulls count as empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        blank = {int(i): text for i in np.flatnonzero(pc.binary_length(texts).to_numpy() >= MOST_BLANKS)
+                 if _MANY_BLANKS.search(text := texts[i].as_py())}
+        if blank:
+            short = iter(self.encode(pa.array(
+                [text for i, text in enumerate(texts.to_pylist()) if i not in blank], pa.large_string()))
+                if len(blank) < len(texts) else [])
+            return [np.array(self.whole.encode(blank[i], add_special_tokens=False).ids, np.uint32)
+                    if i in blank else next(short) for i in range(len(texts))]
         led = [pa.scalar(s, pa.large_string()) for s in ("\n", "")]
         marked = pc.binary_join_element_wise(
             led[0], pc.replace_substring(texts, "\n", " \n"), led[1])
