@@ -204,6 +204,24 @@ def solution_quarantine(verts: DataFrame, rows: DataFrame, key: str = KEY) -> Da
     )
 
 
+def repair_clustering(verts: DataFrame, rows: DataFrame, key: str = KEY) -> DataFrame:
+    """A valid clustering from each submission: ``key, id, cluster_id, repair``.
+
+    Rows without a label or outside the graph are dropped. A vertex keeps its
+    label if its other rows agree on it; else it gets its own id, and ``repair``
+    says ``missing`` or ``conflict``.
+    """
+    labels = _non_null(rows).groupBy(key, "id").agg(
+        F.min("cluster_id").alias("label"), F.max("cluster_id").alias("other"))
+    every = verts.select("id").distinct().crossJoin(F.broadcast(rows.select(key).distinct()))
+    agreed = F.col("label") == F.col("other")
+    return every.join(labels, [key, "id"], "left").select(
+        key, "id",
+        F.when(agreed, F.col("label")).otherwise(F.col("id")).alias("cluster_id"),
+        F.when(F.col("label").isNull(), "missing").when(~agreed, "conflict").alias("repair"),
+    )
+
+
 def _k(key: str | None) -> list[str]:
     return [key] if key else []
 

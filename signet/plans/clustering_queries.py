@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signet.operators import bucketed, graph, metrics, pivot
 from signet.plans.bucketed_sql import POSITIVE, bucketed_ctes, trial_costs_select
-from signet.plans.tables import signed_edges, unsigned_edges
+from signet.plans.tables import read_table, signed_edges, unsigned_edges
 from signet.session import scratch_path
 from signet.sources.parse import read_clustering
 from signet.sources.sinks import write_clustering
@@ -44,6 +44,13 @@ def best_of_trials_clustering(spark: SparkSession, tables_dir: str) -> DataFrame
     return bucketed.best_clustering(signed_edges(spark, tables_dir), trials=5, seed=42)
 
 
+def skewed_star_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cheapest of five bucketed trials of the star graph, vertices without edges included: ``id, cluster_id``."""
+    edges = read_table(spark, tables_dir, "star_edges").select("src", "dst", "weight")
+    verts = graph.vertices(edges).union(read_table(spark, tables_dir, "vertex_list").select("id"))
+    return bucketed.best_clustering(edges, trials=5, seed=42, verts=verts)
+
+
 def trial_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trial: ``trial, seed, cost, n_clusters, kept``."""
     return bucketed.run_bucketed_trials(signed_edges(spark, tables_dir), trials=5, seed=42).costs
@@ -165,6 +172,11 @@ _EDGES = "SELECT src, dst, weight FROM signed_edges"
 
 BEST_OF_TRIALS_CLUSTERING_SQL = bucketed_ctes(_EDGES, 5) + "SELECT id, cluster_id FROM best"
 
+SKEWED_STAR_CLUSTERING_SQL = bucketed_ctes("SELECT src, dst, weight FROM star_edges", 5) + """
+SELECT id, cluster_id FROM best
+UNION ALL SELECT DISTINCT id, id FROM vertex_list WHERE id NOT IN (SELECT id FROM best)
+"""
+
 BUCKETED_CLUSTERING_JOB_SQL = BEST_OF_TRIALS_CLUSTERING_SQL
 
 BUCKETED_SINGLE_TRIAL_SQL = bucketed_ctes(_EDGES, 1) + "SELECT id, cluster_id FROM labels"

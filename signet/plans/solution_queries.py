@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signet.operators import graph, metrics, verify
-from signet.plans.tables import signed_edges, solution_rows
-from signet.session import release, scratch_path, store
+from signet.plans.tables import read_table, signed_edges, solution_rows
+from signet.session import materialize, release, scratch_path, store
 from signet.sources.sinks import named_by_folder, write_clustering
 
 KEY = ["solution"]
@@ -170,6 +170,30 @@ def write_clustering_single_file(spark: SparkSession, tables_dir: str) -> DataFr
     return _written_lines(spark, tables_dir, single_file=True)
 
 
+def repair_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make every submitted clustering valid: ``solution, id, cluster_id, repair``.
+
+    Writes one folder of ``id,cluster_id`` lines per solution under ``out_dir``,
+    the scratch folder by default.
+    """
+    _, verts, rows = _inputs(spark, tables_dir)
+    verts = verts.union(read_table(spark, tables_dir, "vertex_list").select("id"))
+    repaired = materialize(verify.repair_clustering(verts, rows), "repaired")
+    out = out_dir or scratch_path(spark, "repaired-lines")
+    write_clustering(repaired.drop("repair"), out, partition_by="solution")
+    return repaired
+
+
+REPAIR_CLUSTERING_JOB_SQL = """
+WITH v AS (SELECT id FROM vertex_list UNION SELECT src FROM signed_edges UNION SELECT dst FROM signed_edges),
+r AS (SELECT solution, id, min(cluster_id) AS label, count(DISTINCT cluster_id) AS n FROM solution_rows
+      WHERE cluster_id IS NOT NULL GROUP BY solution, id)
+SELECT s.solution, v.id, CASE WHEN r.n = 1 THEN r.label ELSE v.id END AS cluster_id,
+       CASE WHEN r.n IS NULL THEN 'missing' WHEN r.n > 1 THEN 'conflict' END AS repair
+FROM (SELECT DISTINCT solution FROM solution_rows) s CROSS JOIN v
+LEFT JOIN r ON r.solution = s.solution AND r.id = v.id
+"""
+
 _POS = "(weight IS NULL OR (NOT isnan(weight) AND weight >= 0))"
 _LINK = "(weight IS NULL OR (NOT isnan(weight) AND weight > 0))"
 _NEG = "(weight IS NOT NULL AND NOT isnan(weight) AND weight < 0)"
