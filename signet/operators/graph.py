@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signet.functions.columns import bucket_of, links, rank_hash, sign_of
+from signet.functions.columns import bucket_of, is_positive, links, rank_hash, sign_of
 
 Keys = Sequence[str]
 
@@ -50,6 +50,20 @@ def canonical_edges(edges: DataFrame) -> DataFrame:
     )
 
 
+def simplify_graph(edges: DataFrame) -> DataFrame:
+    """One row per unordered pair of different vertices: ``src, dst, weight, n_positive, n_negative``.
+
+    ``src`` is the smaller id. The counts say how many of the pair's rows, in
+    either direction, are positive and negative; ``weight`` is 1.0 unless the
+    negative ones are more, then -1.0. Simplifying the result again changes no weight.
+    """
+    pairs = canonical_edges(edges.where("src != dst")).groupBy("src", "dst").agg(
+        F.count_if(is_positive("weight")).alias("n_positive"),
+        F.count_if(~is_positive("weight")).alias("n_negative"))
+    weight = F.when(F.col("n_positive") >= F.col("n_negative"), F.lit(1.0)).otherwise(F.lit(-1.0))
+    return pairs.select("src", "dst", weight.alias("weight"), "n_positive", "n_negative")
+
+
 def edge_signs(edges: DataFrame) -> DataFrame:
     """Each row with ``sign`` +1 (weight >= 0 or null) or -1 (negative or NaN)."""
     return edges.select("src", "dst", "weight", sign_of("weight").alias("sign"))

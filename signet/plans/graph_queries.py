@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 from signet.functions.columns import is_positive, quotient
 from signet.operators import graph, metrics, verify
 from signet.plans.tables import signed_edges
+from signet.session import materialize, scratch_path
+from signet.sources.sinks import write_edges
+
+log = logging.getLogger(__name__)
 
 
 def vertex_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,6 +32,24 @@ def edge_signs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.edge_signs(signed_edges(spark, tables_dir))
 
 
+def run_simplify_job(edges: DataFrame, out_dir: str) -> tuple[DataFrame, dict]:
+    """Reduce the graph to one signed row per pair and write ``src,dst,weight`` lines to
+    ``out_dir`` (replaced). The report counts dropped self-loops and pairs with rows of both signs."""
+    simple = materialize(graph.simplify_graph(edges), "simple-graph")
+    write_edges(simple.select("src", "dst", "weight"), out_dir)
+    return simple, {
+        "n_self_loops": edges.where("src = dst").count(),
+        "n_mixed_pairs": simple.where("n_positive > 0 AND n_negative > 0").count(),
+    }
+
+
+def simplify_graph_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The graph with one signed row per pair of vertices: ``src, dst, weight, n_positive, n_negative``."""
+    simple, report = run_simplify_job(signed_edges(spark, tables_dir), out_dir or scratch_path(spark, "simple-edges"))
+    log.info("simplified graph: %s", report)
+    return simple
+
+
 def positive_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct neighbours over rows of weight > 0: ``id, neighbor``."""
     return graph.positive_neighbors(signed_edges(spark, tables_dir))
@@ -209,3 +232,12 @@ SELECT n AS n_vertices, m AS n_edges, pos_cross + neg_self AS singletons_listed,
        n * (n - 1) // 2 - m AS one_cluster_complete
 FROM v, e
 """
+
+SIMPLIFY_GRAPH_JOB_SQL = """
+SELECT src, dst, CASE WHEN n_positive >= n_negative THEN 1.0::DOUBLE ELSE -1.0::DOUBLE END AS weight,
+       n_positive, n_negative
+FROM (SELECT least(src, dst) AS src, greatest(src, dst) AS dst,
+             count(*) FILTER (WHERE weight IS NULL OR (weight >= 0 AND NOT isnan(weight))) AS n_positive,
+             count(*) FILTER (WHERE weight < 0 OR isnan(weight)) AS n_negative
+      FROM signed_edges WHERE src <> dst GROUP BY ALL) p
+"""

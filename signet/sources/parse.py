@@ -34,6 +34,12 @@ TOO_FEW_FIELDS = "too_few_fields"
 BAD_ID = "bad_id"
 BAD_WEIGHT = "bad_weight"
 
+# Characters that stand for others in damaged lines, and what they stand for:
+# no-break space, full-width digits, tab and semicolon. The byte-order mark
+# comes last, without a counterpart, so it is removed.
+FOREIGN_CHARACTERS = "\u00a0０１２３４５６７８９\t;\ufeff"
+PLAIN_CHARACTERS = " 0123456789,,"
+
 
 class MalformedLineError(ValueError):
     """Raised by the strict readers when a line does not parse."""
@@ -92,6 +98,24 @@ def parse_lines(lines: DataFrame, weighted: Column | bool = True) -> DataFrame:
     )
 
 
+def parse_or_recover(lines: DataFrame, weighted: Column | bool = True) -> DataFrame:
+    """:func:`parse_lines`, reading rejected lines once more with plain separators and digits.
+
+    ``recovered`` is true for lines that only the second reading parses. Lines
+    that parse as they stand are left as they are, and ``value`` always keeps the
+    stored text. A line rejected twice has the error of the second reading.
+    """
+    columns = lines.columns
+    first = parse_lines(lines, weighted)
+    plain = F.translate("value", FOREIGN_CHARACTERS, PLAIN_CHARACTERS)
+    rejected = F.col("error").isNotNull()
+    again = first.select(
+        *[c for c in columns if c != "value"], F.col("value").alias("_stored"), rejected.alias("_rejected"),
+        F.when(rejected & ~is_blank(plain), plain).otherwise(F.col("value")).alias("value"))
+    return parse_lines(again, weighted).withColumn("value", F.col("_stored")).select(
+        *columns, "src", "dst", "weight", "error", (F.col("_rejected") & F.col("error").isNull()).alias("recovered"))
+
+
 def line_report(lines: DataFrame, weighted: Column | bool = True) -> DataFrame:
     """Per file: ``path, n_lines, n_blank, n_parsed, n_too_few_fields, n_bad_id,
     n_bad_weight``; the last five add up to ``n_lines``."""

@@ -13,7 +13,7 @@ from signet.operators.components import connected_pieces
 from signet.operators.consensus import consensus_clustering, split_clusters
 from signet.operators.local_search import improve_clustering
 from signet.operators.lower_bound import disagreement_bound, disjoint_bad_triangles, pair_nets
-from signet.operators.matching import maximal_matching
+from signet.operators.matching import maximal_matching, repair_matchings
 from signet.operators.verify import verify_matching
 from signet.plans import improvement_queries as jobs
 
@@ -180,3 +180,36 @@ def test_jobs_write_their_results_and_report(spark, data_root, tmp_path):
     assert as_dict(jobs.read_clustering(spark, str(tmp_path / "labels"))) == as_dict(better)
     pairs, report = jobs.run_matching_job(edges, str(tmp_path / "pairs"))
     assert report["n_pairs"] == jobs.read_matching(spark, str(tmp_path / "pairs")).count() == pairs.count()
+
+
+@pytest.mark.parametrize("seed,n,m,hub", [(1, 40, 70, False), (2, 90, 300, True), (5, 60, 75, False)])
+def test_repaired_matchings_keep_sound_vertices_and_allow_no_trade(spark, edges_of, seed, n, m, hub):
+    rows = graph(seed, n, m, hub)
+    links = {(min(a, b), max(a, b)) for a, b, _ in rows if a != b}
+    pick = random.Random(seed)
+    listed = [("a", *pick.choice(rows)[:2]) for _ in range(25)] + [("b", b, a) for a, b in list(links)[:3]]
+    listed += [("none", 1, 1), ("none", 500, 501), listed[0]]
+    submitted = spark.createDataFrame(listed, "solution STRING, src BIGINT, dst BIGINT")
+    got = [tuple(r) for r in repair_matchings(edges_of(rows), submitted).collect()]
+    for name in ("a", "b", "none"):
+        pairs = {(a, b) for s, a, b in got if s == name}
+        used = {v for pair in pairs for v in pair}
+        assert pairs <= links and len(used) == 2 * len(pairs) == 2 * sum(s == name for s, _, _ in got)
+        valid = {(min(a, b), max(a, b)) for s, a, b in listed if s == name} & links
+        times = [v for pair in valid for v in pair]
+        assert all({a, b} <= used for a, b in valid if times.count(a) == times.count(b) == 1)
+        free = {v: {w for link in links if v in link for w in link if w != v and w not in used} for v in range(n)}
+        assert all(a in used or b in used for a, b in links)
+        assert not any(x != y for u, v in pairs for x in free[u] for y in free[v])
+    again = repair_matchings(edges_of(rows[::-1]).repartition(5), submitted.union(submitted).repartition(3))
+    assert sorted(tuple(r) for r in again.collect()) == sorted(got)
+
+
+def test_repair_trades_single_pairs_of_paths_for_two(spark, edges_of):
+    rows = [(4 * i + k, 4 * i + k + 1, -1.0) for i in range(30) for k in range(3)]
+    middle = [("m", 4 * i + 2, 4 * i + 1) for i in range(30)]
+    got = repair_matchings(edges_of(rows), spark.createDataFrame(middle, "solution STRING, src BIGINT, dst BIGINT"))
+    assert {tuple(r)[1:] for r in got.collect()} == {(4 * i + k, 4 * i + k + 1) for i in range(30) for k in (0, 2)}
+    triangle = edges_of([(1, 2), (2, 3), (3, 1)])
+    assert repair_matchings(triangle, got.limit(0)).count() == 0
+    assert repair_matchings(edges_of([]), got).count() == 0

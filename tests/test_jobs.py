@@ -8,8 +8,9 @@ from urllib.parse import unquote
 from pyspark.sql import functions as F
 
 from signet.operators import bucketed, graph, pivot, verify
-from signet.plans import clustering_queries, export_queries, solution_queries
+from signet.plans import clustering_queries, export_queries, graph_queries, solution_queries
 from signet.plans.tables import file_lines, signed_edges, solution_rows
+from signet.sources import parse
 from signet.streaming.ingest import write_parsed
 
 
@@ -118,3 +119,26 @@ def test_merged_text_keeps_every_line_in_order(spark, data_root, tmp_path):
         text = b"".join(p.read_bytes() for p in sorted(folder.glob("part-*")))
         got[unquote(folder.name.removeprefix("dir="))] = text.decode("utf-8").split("\n")[:-1]
     assert got == expected
+
+
+def test_recovered_exports_are_clean(spark, data_root, tmp_path):
+    rows = export_queries.recover_export_lines_job(spark, str(data_root / "sf0.001"), str(tmp_path)).collect()
+    assert any(r["recovered"] for r in rows)
+    folders = {unquote(p.name.removeprefix("dir=")): str(p) for p in (tmp_path / "clean").glob("dir=*")}
+    assert set(folders) == {str(Path(r["path"]).parent) for r in rows}
+    for name, folder in folders.items():
+        weighted = name in export_queries.WEIGHTED_DIRS
+        got = (parse.read_weighted_edges if weighted else parse.read_edges)(spark, folder).collect()
+        want = [(r["first_id"], r["second_id"], r["weight"] if r["weight"] is not None else 1.0)
+                for r in sorted(rows, key=lambda r: (r["path"], r["line_no"])) if str(Path(r["path"]).parent) == name]
+        assert [repr(tuple(r)) for r in got] == [repr(r) for r in want]
+
+
+def test_simplified_graph_is_stable(spark, edges_of, tmp_path):
+    rows = [(2, 1, 1.0), (1, 2, -3.0), (1, 3, float("nan")), (3, 1, -1.0), (3, 1, None), (4, 4, 1.0), (5, 1, -0.0)]
+    simple, report = graph_queries.run_simplify_job(edges_of(rows), str(tmp_path / "simple"))
+    want = {(1, 2, 1.0, 1, 1), (1, 3, -1.0, 1, 2), (1, 5, 1.0, 1, 0)}
+    assert {tuple(r) for r in simple.collect()} == want
+    assert report == {"n_self_loops": 1, "n_mixed_pairs": 2}
+    again = graph.simplify_graph(parse.read_weighted_edges(spark, str(tmp_path / "simple")))
+    assert {tuple(r)[:3] for r in again.collect()} == {r[:3] for r in want}

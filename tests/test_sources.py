@@ -179,3 +179,12 @@ def test_compaction_takes_as_many_files_as_needed(spark, export_dir, tmp_path):
     assert len(list((tmp_path / "few").glob("part-*"))) == 1
     with pytest.raises(ValueError):
         sinks.compact_parts(spark, str(export_dir), str(tmp_path / "none"), num_files=0)
+
+
+def test_lines_with_foreign_characters_are_recovered(spark):
+    lines = ["\ufeff1;2;-0.5", "３\t４", "5,6,7;8", "1,x", "\u00a0", "9,\u00a010", "", "5;6,x"]
+    got = parse.parse_or_recover(lines_df(spark, lines)).orderBy("line_no").collect()
+    assert [(r["src"], r["dst"], r["weight"], r["error"], r["recovered"]) for r in got] == [
+        (1, 2, -0.5, None, True), (3, 4, 1.0, None, True), (5, 6, 7.0, None, True), (None, None, None, "bad_id", False),
+        (None, None, None, "too_few_fields", False), (9, 10, 1.0, None, True), (None, None, None, "bad_weight", False)]
+    assert [r["value"] for r in got] == [line for line in lines if line]
