@@ -13,21 +13,28 @@ and links never leave a cell.
 document is a point: its count per group. An R-tree packs the points into
 nodes with the largest count per group. The overlap of two sets is at most the
 sum of the smaller counts, for points and for nodes, which leaves few pairs to
-compare exactly. Cells larger than a block are searched block against block.
+compare exactly.
+
+*Equal sets and large cells.* Documents with equal sets are linked by a digest
+of the set, and one of them is searched. A cell larger than a block is dealt
+out in blocks, and a few of its documents, the pivots, go to every block. Near
+copies of one text come together over the pivots, so only documents outside
+the cell's largest group are then compared with all others.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signet.llm.batches import sent_if_small, text_slices
+from signet.llm.batches import IdFilter, text_slices
 from signet.llm.components import connected_components
 from signet.llm.hashing import hash_words, mix
 from signet.session import materialize
@@ -40,6 +47,8 @@ COUNTED = 0.4
 GROUPS = 128
 LEAF = 16
 BLOCK = 4000
+#: About how many documents of a large cell meet all its others.
+PIVOTS = 16
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -65,15 +74,23 @@ def prefix_length(n: int, similarity: Fraction = SIMILARITY) -> int:
     return n - -(-n * similarity.numerator // similarity.denominator) + 1
 
 
-def set_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles`` of every row."""
+def _digest(found: np.ndarray) -> bytes:
+    return hashlib.blake2b(found.tobytes(), digest_size=16).digest()
+
+
+def set_digests(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, digest`` of every row; equal sets have equal digests."""
 
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, size=4 << 20):
-            n = [len(s) for s in shingle_sets(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64())], ["doc_id", "n_shingles"])
+            found = [(len(s), _digest(s)) for s in shingle_sets(batch.column(1))]
+            sizes, marks = zip(*found)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary())],
+                ["doc_id", "n_shingles", "digest"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sizes, "doc_id BIGINT, n_shingles BIGINT")
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        digests, "doc_id BIGINT, n_shingles BIGINT, digest BINARY")
 
 
 def candidate_cells(docs: DataFrame) -> DataFrame:
@@ -143,15 +160,16 @@ class CountTree:
         return at
 
 
-def spanning_links(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def spanning_links(ids: np.ndarray, sets: list[np.ndarray], known: np.ndarray) -> list[tuple[int, int]]:
     """Links between documents that connect what all their links connect.
 
     Sets are ordered by their sizes and smallest hashes, which brings similar
-    ones together. A pair that earlier links connect isn't compared again.
+    ones together. A pair that earlier links connect, or that has the same
+    ``known`` group, isn't compared.
     """
     order = sorted(range(len(sets)), key=lambda i: (len(sets[i]) // 16, *sets[i][:4].tolist()))
-    ids, sets = ids[order], [sets[i] for i in order]
-    tree, group, links = CountTree(sets), np.arange(len(sets)), []
+    ids, sets, group = ids[order], [sets[i] for i in order], known[order]
+    tree, links = CountTree(sets), []
     for i in range(len(sets)):
         near = tree.search(i, i + 1)
         near = near[group[near] != group[i]]
@@ -166,38 +184,82 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, i
     return links
 
 
-def linked_documents(docs: DataFrame, block: int = BLOCK) -> DataFrame:
-    """``id, component`` of every document that links with another."""
-    cells = materialize(candidate_cells(docs), "cells")
-    sizes = cells.groupBy("component").agg(F.count("*").alias("n"))
-    blocks = F.ceil(F.col("n") / block).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    # Every two blocks of a cell meet in one task; a cell of one block is one task.
-    dealt = cells.join(sizes, "component").select(
-        F.col("id").alias("doc_id"), "component", own.alias("own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
-    ).select("doc_id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+def _links_within(docs: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Links ``a, b`` inside each ``component, part, other`` of ``dealt``.
 
+    ``dealt`` has a row for each place where the set ``digest`` of a ``doc_id``
+    is compared, and the ``known`` group of the document.
+    """
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, size=4 << 20):
-            sets = [s.tobytes() for s in shingle_sets(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+            sets = list(shingle_sets(batch.column(1)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([_digest(s) for s in sets], pa.binary()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "digest", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    in_cells = sent_if_small(cells.select(F.col("id").alias("doc_id")))
-    found = texts.join(in_cells, "doc_id", "left_semi").mapInArrow(
-        sets_of, "doc_id BIGINT, shingles BINARY")
+    found = IdFilter(dealt.select("doc_id")).likely(texts, "doc_id").mapInArrow(
+        sets_of, "doc_id BIGINT, digest BINARY, shingles BINARY")
 
     def link(frame: pd.DataFrame) -> pd.DataFrame:
-        copies = frame.groupby("shingles")["doc_id"].transform("min")
-        links = list(zip(copies, frame["doc_id"]))
-        frame = frame[copies == frame["doc_id"]].drop_duplicates("doc_id")
+        frame = frame.drop_duplicates(["doc_id", "digest"])
         sets = [np.frombuffer(s, np.uint64) for s in frame["shingles"]]
-        links += spanning_links(frame["doc_id"].to_numpy(), sets)
-        return pd.DataFrame(links, columns=["a", "b"]).query("a != b")
+        links = spanning_links(frame["doc_id"].to_numpy(), sets, frame["known"].to_numpy())
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return dealt.join(found, ["doc_id", "digest"]).groupBy("component", "part", "other").applyInPandas(
+        link, "a BIGINT, b BIGINT")
+
 
-    links = dealt.join(found, "doc_id").groupBy("component", "low", "high").applyInPandas(link, "a BIGINT, b BIGINT")
-    return connected_components(links)
+def _block(blocks: Column) -> Column:
+    """The block, of so many, that a set belongs to."""
+    return F.pmod(F.xxhash64("digest"), blocks).cast("int")
+
+
+def _up_to(blocks: Column) -> Column:
+    return F.sequence(F.lit(0), blocks - 1)
+
+
+def linked_documents(docs: DataFrame, sets: DataFrame, block: int = BLOCK) -> DataFrame:
+    """``id, component`` of every document that links with another.
+
+    ``sets`` are the stored :func:`set_digests` of ``docs``.
+    """
+    sets = sets.where("doc_id is not null and n_shingles > 0").select("doc_id", "digest")
+    firsts = materialize(sets.groupBy("digest").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"), "firsts")
+    copies = sets.join(firsts, "digest").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+
+    cells = candidate_cells(docs).withColumnRenamed("id", "doc_id")
+    members = materialize(cells.join(sets, "doc_id").join(firsts, "digest", "left").where(
+        "first is null or first = doc_id").select("doc_id", "digest", "component").distinct(), "members")
+    # At most one row for every block of members.
+    large = materialize(members.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") > block), "large")
+    blocks = F.coalesce(F.ceil(F.col("n") / block), F.lit(1)).cast("int")
+    pivot = F.pmod(F.xxhash64("digest", F.lit("pivot")), F.col("n")) < PIVOTS
+    dealt = members.join(large, "component", "left").select(
+        "doc_id", "digest", "component", F.col("doc_id").alias("known"), F.lit(0).alias("other"),
+        F.explode(F.when(pivot, _up_to(blocks)).otherwise(F.array(_block(blocks)))).alias("part"))
+    links = materialize(_links_within(docs, dealt).unionAll(copies), "links")
+    groups = connected_components(links)
+    if large.isEmpty():
+        return groups
+
+    groups = materialize(groups, "groups")
+    grouped = materialize(members.join(large, "component", "left_semi").join(
+        groups.select(F.col("id").alias("doc_id"), F.col("component").alias("group")), "doc_id", "left"
+    ).withColumn("known", F.coalesce("group", "doc_id")).drop("group"), "grouped")
+    apart = materialize(grouped.groupBy("component", "known").agg(F.count("*").alias("n")).groupBy("component").agg(
+        F.max_by("known", F.struct("n", "known")).alias("largest"), F.sum("n").alias("n"),
+        (F.sum("n") - F.max("n")).alias("n_apart")).where("n_apart > 0"), "apart")
+    # Half a block of all members meets half a block of those apart.
+    parts, others = (F.ceil(F.col(n) * 2 / block).cast("int") for n in ("n", "n_apart"))
+    both = grouped.join(apart, "component")
+    columns = ["doc_id", "digest", "component", "known"]
+    dealt = both.select(*columns, _block(parts).alias("part"), F.explode(_up_to(others)).alias("other")).unionAll(
+        both.where("known != largest").select(
+            *columns, F.explode(_up_to(parts)).alias("part"), _block(others).alias("other")))
+    return connected_components(_links_within(docs, dealt).unionAll(groups.select("id", "component")))
 
 
 def near_duplicate_groups(docs: DataFrame, block: int = BLOCK) -> DataFrame:
@@ -208,8 +270,9 @@ def near_duplicate_groups(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     ``doc_id`` belong to one group; a null ``doc_id`` is a group of its own.
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    groups = linked_documents(docs, block).withColumnRenamed("id", "doc_id")
-    return set_sizes(docs).join(groups, "doc_id", "left").select(
+    sets = materialize(set_digests(docs), "sets")
+    groups = linked_documents(docs, sets, block).withColumnRenamed("id", "doc_id")
+    return sets.join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
@@ -218,8 +281,11 @@ def one_per_group(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat a ``doc_id`` one stays; rows without one all stay.
     """
-    later = materialize(linked_documents(docs).where("id != component").select("id"), "later")
-    kept = docs.join(sent_if_small(later), docs["doc_id"] == later["id"], "left_anti")
+    sets = materialize(set_digests(docs), "sets")
+    later = materialize(linked_documents(docs, sets).where("id != component").select("id"), "later")
+    maybe = IdFilter(later)
+    kept = maybe.surely_not(docs, "doc_id").unionAll(
+        maybe.likely(docs, "doc_id").join(later, F.col("doc_id") == later["id"], "left_anti"))
     repeats = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     if repeats.isEmpty():
         return kept

@@ -16,6 +16,7 @@ import pytest
 
 from signet.llm import chat, decontaminate, licenses, main_text, near_duplicates, packing
 from signet.llm import private_data, quality_model, quality_rules, repeated_passages, tokens
+from signet.llm.batches import IdFilter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id BIGINT, text STRING, n_words STRING, shingle STRING, run STRING"
@@ -76,6 +77,28 @@ def test_near_duplicate_groups_match_all_pairs(docs, no_docs):
     assert rows(near_duplicates.near_duplicate_groups(no_docs)) == []
 
 
+def test_large_cells_keep_links_that_no_pivot_has(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PIVOTS", 1)
+    pick = random.Random(5)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words)]
+    for _ in range(40):  # a chain: each text is near the one before it, and far from the first
+        words = words[2:] + [f"n{pick.random()}" for _ in range(2)]
+        texts.append(" ".join(words))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    got = near_duplicates.near_duplicate_groups(table, block=6)
+    assert {r["component_id"] for r in got.collect()} == {0}
+
+
+def test_id_filter_lets_all_its_ids_pass(spark):
+    table = spark.range(-3000, 3000).selectExpr("if(id = 0, null, id) as doc_id", "id as filter_bits")
+    ids = IdFilter(spark.range(-3000, 3000, 3))
+    likely = {r["doc_id"] for r in ids.likely(table, "doc_id").collect()}
+    surely_not = [r["doc_id"] for r in ids.surely_not(table, "doc_id").collect()]
+    assert {i for i in range(-3000, 3000, 3) if i} <= likely and len(likely) < 2100
+    assert None in surely_not and len(likely) + len(surely_not) == 6000
+
+
 def test_repeated_passages_match_a_scan(docs, no_docs):
     texts, first = {d: WORD.findall(t or "") for d, t, *_ in corpus()}, {}
     for doc in sorted(texts):
