@@ -18,8 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round first points the larger neighbours of every document at its
     smallest neighbour, then its smaller ones, until all links point at their
-    component's smallest id. Only minima are gathered per document, so one with
-    very many links is no burden. Ends must not be null.
+    component's smallest id. Only minima are gathered per document, and they are
+    stored before links are joined to them, so Spark can split the links of a
+    document with very many. Ends must not be null.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     now = store(links.where("a != b").distinct(), "links")
@@ -27,13 +28,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     while (state := _state(now)) != before:
         before = state
         both = now.df.unionAll(now.df.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.where("a != b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        after = store(small.unionAll(least.select("a", F.col("m").alias("b"))).distinct(), "links")
-        release(now)
+        least = store(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")), "least")
+        large = both.join(least.df, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = store(large.where("a != b").distinct(), "large")
+        lower = store(large.df.groupBy("a").agg(F.min("b").alias("m")), "lower")
+        small = large.df.join(lower.df, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        after = store(small.unionAll(lower.df.select("a", F.col("m").alias("b"))).distinct(), "links")
+        for table in (now, least, large, lower):
+            release(table)
         now = after
     stars = now.df.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return stars.unionAll(stars.select(F.col("component").alias("id"), "component").distinct())

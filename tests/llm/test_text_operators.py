@@ -17,6 +17,7 @@ import pytest
 from signet.llm import chat, decontaminate, licenses, main_text, near_duplicates, packing
 from signet.llm import private_data, quality_model, quality_rules, repeated_passages, tokens
 from signet.llm.batches import IdFilter
+from signet.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id BIGINT, text STRING, n_words STRING, shingle STRING, run STRING"
@@ -90,6 +91,18 @@ def test_large_cells_keep_links_that_no_pivot_has(spark, monkeypatch):
     assert {r["component_id"] for r in got.collect()} == {0}
 
 
+def test_components_equal_a_plain_search(spark):
+    pick = random.Random(8)
+    links = [(pick.randrange(300), pick.randrange(300)) for _ in range(170)] + [(500, i) for i in range(400, 600)]
+    least = {i: i for link in links for i in link if link[0] != link[1]}
+    for _ in least:
+        for a, b in links:
+            if a != b:
+                least[a] = least[b] = min(least[a], least[b])
+    got = connected_components(spark.createDataFrame(links, "a BIGINT, b BIGINT"))
+    assert rows(got) == sorted(least.items(), key=str)
+
+
 def test_id_filter_lets_all_its_ids_pass(spark):
     table = spark.range(-3000, 3000).selectExpr("if(id = 0, null, id) as doc_id", "id as filter_bits")
     ids = IdFilter(spark.range(-3000, 3000, 3))
