@@ -190,3 +190,33 @@ def test_batches_of_trials_give_the_same_result(spark, edges_of):
         tuple(r) for r in batched.costs.orderBy("trial").collect()
     ]
     assert labels_of(whole.clustering()) == labels_of(batched.clustering())
+
+
+MIXED = [(i % 23, (i * 7) % 29, [1.0, -1.0, 0.0, float("nan"), None][i % 5]) for i in range(120)]
+
+
+def test_pairs_are_stored_once_for_all_trials(spark, edges_of):
+    state, pairs = bucketed.run_rounds(edges_of(MIXED), [42, 43, 44])
+    assert pairs.df.count() == len({(a, b) for a, b, _ in MIXED})
+    assert state.df.count() == 3 * len({v for a, b, _ in MIXED for v in (a, b)})
+
+
+def test_trials_are_scored_like_any_clustering(spark, edges_of):
+    edges = edges_of(MIXED)
+    run = bucketed.run_bucketed_trials(edges, trials=2)
+    expected = metrics.clustering_summary(edges, run.labels, ["trial"]).orderBy("trial").collect()
+    scores = run.scores.join(run.costs, "trial").orderBy("trial").collect()
+    assert [(r["n_edges"], r["cost"], r["agreements"]) for r in scores] == [
+        (r["n_edges"], r["listed_cost"], r["agreements"]) for r in expected]
+
+
+def test_rows_of_a_heavy_source_are_dealt_by_label(spark, edges_of):
+    rows = [(0, i) for i in range(1, 300)] + [(i, i + 1) for i in range(1, 300)]
+    pairs = bucketed.sign_counts(edges_of(rows))
+    spread = bucketed.spread_of(pairs, trials=5, n_buckets=7)
+    assert spread.heavy == (0,)
+    labelled = pairs.selectExpr("0 AS trial", "src AS src_cluster", "n_pos AS gain", "dst AS dst_cluster")
+    parts = bucketed.cluster_gains(labelled, spread).where("src_cluster = 0").select("part").distinct().count()
+    assert parts > 10
+    moves = [bucketed.best_moves(bucketed.cluster_gains(labelled, s)) for s in (spread, bucketed.Spread(tasks=9))]
+    assert sorted(map(tuple, moves[0].collect())) == sorted(map(tuple, moves[1].collect()))
