@@ -63,11 +63,13 @@ def trial_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     Trials are chosen by the listed-edge cost; the complete-graph cost shows
     whether the kept trial also wins under the verifier's measure.
     """
-    e = signed_edges(spark, tables_dir)
-    run = bucketed.run_bucketed_trials(e, trials=5, seed=42)
-    summary = metrics.clustering_summary(e, run.labels, ["trial"])
-    return run.costs.select("trial", "seed", "kept").join(summary, "trial", "left").select(
-        "trial", "seed", "n_clusters", "largest", "listed_cost", "quality", "complete_cost", "kept"
+    run = bucketed.run_bucketed_trials(signed_edges(spark, tables_dir), trials=5, seed=42)
+    sizes = metrics.size_totals(run.labels, ["trial"])
+    return run.costs.drop("n_clusters").join(run.scores, "trial").join(sizes, "trial", "left").select(
+        "trial", "seed", "n_clusters", "largest",
+        F.when(F.col("n_edges").isNotNull(), F.col("cost")).alias("listed_cost"),
+        F.try_divide(F.col("agreements").cast("double"), "n_edges").alias("quality"),
+        (F.col("pairs_inside") + F.col("n_edges") - 2 * F.col("inside")).cast("bigint").alias("complete_cost"), "kept",
     )
 
 
