@@ -45,7 +45,9 @@ def _write(df: DataFrame, state: str, table: str, batch_id: int) -> None:
 def start_state(edges: DataFrame, state: str, seed: int = DEFAULT_SEED) -> None:
     """Cluster the graph known so far and write it as the start of a new state folder."""
     _write(earlier_arcs(checked_edges(edges), seed), state, "arcs", START)
-    _write(pivot_clustering(edges, seed), state, "labels", START)
+    path = f"{state}/arcs/batch_id={START}"
+    arcs = Stored(edges.sparkSession.read.schema("v BIGINT, u BIGINT, h_u BIGINT").parquet(path), path)
+    _write(pivot_clustering(edges, seed, known_arcs=arcs), state, "labels", START)
 
 
 def latest_labels(labels: DataFrame) -> DataFrame:

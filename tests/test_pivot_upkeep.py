@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from models import pivot
+from signet.operators import pivot as pivot_operator
 from signet.plans import improvement_queries
 from signet.plans.tables import read_table, signed_edges
 from signet.streaming import pivot_upkeep as upkeep
@@ -70,3 +71,13 @@ def test_job_equals_full_runs_on_stored_tables(spark, data_root, tmp_path):
     for _ in range(2):
         got = improvement_queries.update_pivot_clustering_job(spark, tables, str(tmp_path / "state"))
         assert {tuple(r) for r in got.collect()} == {(v, c, old.get(v)) for v, c in now.items()}
+
+
+def test_start_finds_the_arcs_once(spark, edges_of, tmp_path, monkeypatch):
+    calls = []
+    find = pivot_operator.earlier_arcs
+    for module in (pivot_operator, upkeep):
+        monkeypatch.setattr(module, "earlier_arcs", lambda *args: calls.append(1) or find(*args))
+    upkeep.start_state(edges_of([(1, 2), (2, 3), (4, 5)]), str(tmp_path))
+    assert len(calls) == 1
+    assert spark.read.parquet(f"{tmp_path}/arcs").count() == 3
