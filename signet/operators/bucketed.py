@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 
 from signet.functions.columns import bucket_count, bucket_of, is_positive, rank_hash
 from signet.operators.graph import checked_edges, vertices as vertex_set
+from signet.operators.metrics import clustering_summary
 from signet.session import Stored, materialize, release, store
 
 DEFAULT_ALPHA = Fraction(2, 13)
@@ -210,7 +211,7 @@ def apply_moves(state: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def trial_scores(counts: DataFrame, labels: DataFrame, trials: int) -> DataFrame:
-    """How the edge rows fare under each trial: ``trial, n_edges, inside, cost, agreements``.
+    """How the edge rows fare under each trial: ``trial, m, m_in, cost, agreements``.
 
     ``cost`` is the listed-edge cost, negative rows inside plus positive rows
     across; rows of weight zero or NaN never agree. ``counts`` holds pair counts,
@@ -232,9 +233,9 @@ def trial_scores(counts: DataFrame, labels: DataFrame, trials: int) -> DataFrame
 
     rows = F.col("n_pos") + F.col("n_neg")
     sums = pairs.agg(
-        total("n_edges", rows, rows), total("inside", rows, F.lit(0)), total("cost", F.col("n_neg"), F.col("n_pos")),
+        total("m", rows, rows), total("m_in", rows, F.lit(0)), total("cost", F.col("n_neg"), F.col("n_pos")),
         total("agreements", F.col("n_pos") - F.col("n_zero"), F.col("n_neg") - F.col("n_nan")))
-    figures = ["n_edges", "inside", "cost", "agreements"]
+    figures = ["m", "m_in", "cost", "agreements"]
     return sums.select(F.posexplode(F.arrays_zip(*figures)).alias("trial", "s")).select(
         "trial", *[F.col(f"s.{c}").alias(c) for c in figures])
 
@@ -244,19 +245,25 @@ class TrialRun:
     """The outcome of a batch of bucketed trials.
 
     ``labels``: ``trial, id, cluster_id`` for every trial (partitioned by
-    trial). ``costs``: ``trial, seed, cost, n_clusters, kept``. ``scores``:
-    ``trial, n_edges, inside, agreements``, null for a graph without edges.
+    trial). ``costs``: ``trial, seed, cost, n_clusters, kept``. ``totals``:
+    ``trial, m, m_in, listed_cost, agreements`` as in
+    :func:`~signet.operators.metrics.edge_agreement_totals`.
     """
 
     labels: DataFrame
     costs: DataFrame
-    scores: DataFrame
+    totals: DataFrame
     best_trial: int
 
     def clustering(self) -> DataFrame:
         """The kept trial's clustering: ``id, cluster_id``."""
         return self.labels.where(F.col("trial") == self.best_trial).select("id", "cluster_id")
 
+    def summary(self, edges: DataFrame) -> DataFrame:
+        """The kept clustering's size and costs, from the edge totals of its trial."""
+        totals = self.totals.where(F.col("trial") == self.best_trial).drop("trial")
+        return clustering_summary(edges, self.clustering(), totals=totals)
+
 
 def _check_params(trials: int, alpha) -> None:
     if trials < 1:
@@ -377,7 +384,7 @@ def run_bucketed_trials(
         "seed",
         F.coalesce("cost", F.lit(0)).cast("bigint").alias("cost"),
         F.coalesce("n_clusters", F.lit(0)).cast("bigint").alias("n_clusters"),
-        "n_edges", "inside", "agreements",
+        "m", "m_in", "agreements",
     ).withColumn("kept", F.row_number().over(Window.orderBy("cost", "trial")) == 1)
     costs = materialize(costs.coalesce(1), "trial-costs")
     labels = label_parts[0]
@@ -386,7 +393,8 @@ def run_bucketed_trials(
     best = costs.where("kept").select("trial").first()
     return TrialRun(
         labels=labels, costs=costs.select("trial", "seed", "cost", "n_clusters", "kept"),
-        scores=costs.select("trial", "n_edges", "inside", "agreements"), best_trial=int(best[0]) if best else 0)
+        totals=costs.where("m IS NOT NULL").select("trial", "m", "m_in", F.col("cost").alias("listed_cost"), "agreements"),
+        best_trial=int(best[0]) if best else 0)
 
 
 def best_clustering(

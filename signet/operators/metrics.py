@@ -173,16 +173,19 @@ def size_totals(clustering: DataFrame, keys: Keys = ()) -> DataFrame:
     )
 
 
-def clustering_summary(edges: DataFrame, clustering: DataFrame, keys: Keys = ()) -> DataFrame:
+def clustering_summary(
+    edges: DataFrame, clustering: DataFrame, keys: Keys = (), totals: DataFrame | None = None
+) -> DataFrame:
     """Per key: ``n_clusters, largest, n_edges, listed_cost, agreements, quality,
     complete_cost``.
 
-    ``quality`` is agreements over rows, 0.0 with no rows.
+    ``quality`` is agreements over rows, 0.0 with no rows. ``totals`` are the
+    :func:`edge_agreement_totals` of the clustering, if they are known already.
     """
     keys = list(keys)
     merged = combine(
         keys,
-        [size_totals(clustering, keys), edge_agreement_totals(edges, clustering, keys)],
+        [size_totals(clustering, keys), edge_agreement_totals(edges, clustering, keys) if totals is None else totals],
         {
             "n_clusters": "bigint",
             "largest": "bigint",

@@ -63,13 +63,11 @@ def trial_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     Trials are chosen by the listed-edge cost; the complete-graph cost shows
     whether the kept trial also wins under the verifier's measure.
     """
-    run = bucketed.run_bucketed_trials(signed_edges(spark, tables_dir), trials=5, seed=42)
-    sizes = metrics.size_totals(run.labels, ["trial"])
-    return run.costs.drop("n_clusters").join(run.scores, "trial").join(sizes, "trial", "left").select(
-        "trial", "seed", "n_clusters", "largest",
-        F.when(F.col("n_edges").isNotNull(), F.col("cost")).alias("listed_cost"),
-        F.try_divide(F.col("agreements").cast("double"), "n_edges").alias("quality"),
-        (F.col("pairs_inside") + F.col("n_edges") - 2 * F.col("inside")).cast("bigint").alias("complete_cost"), "kept",
+    e = signed_edges(spark, tables_dir)
+    run = bucketed.run_bucketed_trials(e, trials=5, seed=42)
+    summary = metrics.clustering_summary(e, run.labels, ["trial"], run.totals)
+    return run.costs.select("trial", "seed", "kept").join(summary, "trial", "left").select(
+        "trial", "seed", "n_clusters", "largest", "listed_cost", "quality", "complete_cost", "kept"
     )
 
 
@@ -93,7 +91,7 @@ def algorithm_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     listed_cost, quality, complete_cost``."""
     e = signed_edges(spark, tables_dir)
     cols = ["n_clusters", "largest", "listed_cost", "quality", "complete_cost"]
-    b = _report(e, bucketed.best_clustering(e)).select(F.lit("bucketed").alias("method"), *cols)
+    b = bucketed.run_bucketed_trials(e).summary(e).select(F.lit("bucketed").alias("method"), *cols)
     p = _report(e, pivot.pivot_clustering(e)).select(F.lit("pivot").alias("method"), *cols)
     return b.unionByName(p)
 
@@ -101,8 +99,7 @@ def algorithm_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bucketed_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and both costs of the best-of-five clustering, as one row."""
     e = signed_edges(spark, tables_dir)
-    c = bucketed.best_clustering(e)
-    s = _report(e, c)
+    s = bucketed.run_bucketed_trials(e).summary(e)
     return metrics.combine(
         [],
         [

@@ -204,10 +204,9 @@ def test_pairs_are_stored_once_for_all_trials(spark, edges_of):
 def test_trials_are_scored_like_any_clustering(spark, edges_of):
     edges = edges_of(MIXED)
     run = bucketed.run_bucketed_trials(edges, trials=2)
-    expected = metrics.clustering_summary(edges, run.labels, ["trial"]).orderBy("trial").collect()
-    scores = run.scores.join(run.costs, "trial").orderBy("trial").collect()
-    assert [(r["n_edges"], r["cost"], r["agreements"]) for r in scores] == [
-        (r["n_edges"], r["listed_cost"], r["agreements"]) for r in expected]
+    expected = metrics.edge_agreement_totals(edges, run.labels, ["trial"])
+    assert sorted(map(tuple, run.totals.collect())) == sorted(map(tuple, expected.collect()))
+    assert run.summary(edges).collect() == metrics.clustering_summary(edges, run.clustering()).collect()
 
 
 def test_rows_of_a_heavy_source_are_dealt_by_label(spark, edges_of):
