@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signet.functions.columns import is_positive
-from signet.operators.components import connected_pieces
+from signet.operators.components import pieces_but_smallest
 from signet.operators.matching import simple_pairs
+from signet.session import release, store
 
 
 def consensus_clustering(edges: DataFrame, labels: DataFrame, trials: int) -> DataFrame:
@@ -23,7 +24,7 @@ def consensus_clustering(edges: DataFrame, labels: DataFrame, trials: int) -> Da
     alike = F.aggregate(
         F.zip_with("src_labels", "dst_labels", lambda a, b: F.when(a == b, 1).otherwise(0)), F.lit(0), lambda n, x: n + x)
     ties = simple_pairs(edges).join(ends[0], "src").join(ends[1], "dst").where(2 * alike > trials)
-    pieces = connected_pieces(ties.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    pieces = pieces_but_smallest(ties.select(F.col("src").alias("a"), F.col("dst").alias("b")))
     return wide.select("id").join(pieces, "id", "left").select("id", F.coalesce("piece", "id").alias("cluster_id"))
 
 
@@ -35,8 +36,14 @@ def split_clusters(edges: DataFrame, rows: DataFrame) -> DataFrame:
     both. Only links between members of one cluster count.
     """
     key = ["solution", "cluster_id"]
-    members = rows.where(F.col("cluster_id").isNotNull()).select(*key, "id").distinct()
-    links = simple_pairs(edges.where(is_positive("weight"))).join(members.withColumnRenamed("id", "src"), "src").join(
-        members.withColumnRenamed("id", "dst"), [*key, "dst"])
-    pieces = connected_pieces(links.select(*key, F.col("src").alias("a"), F.col("dst").alias("b")), key)
-    return members.join(pieces, [*key, "id"], "left").select(*key, "id", F.coalesce("piece", "id").alias("piece_id"))
+    listed = rows.where(F.col("cluster_id").isNotNull()).select(*key, "id").distinct()
+    # Members get numbers that rise with their ids, so that the links need no keys.
+    members = store(listed.orderBy("id").withColumn("n", F.monotonically_increasing_id()), "members", compression="zstd")
+    ends = [members.df.select(*key, F.col("id").alias(end), F.col("n").alias(n)) for end, n in (("src", "a"), ("dst", "b"))]
+    links = simple_pairs(edges.where(is_positive("weight"))).join(ends[0], "src").join(ends[1], [*key, "dst"])
+    smallest = members.df.select(F.col("n").alias("piece"), F.col("id").alias("piece_id"))
+    others = pieces_but_smallest(links.select("a", "b")).join(smallest, "piece").select(F.col("id").alias("n"), "piece_id")
+    split = store(members.df.join(others, "n", "left").select(
+        *key, "id", F.coalesce("piece_id", "id").alias("piece_id")), "split-clusters", compression="zstd")
+    release(members)
+    return split.df

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signet.operators.compare import compare_clusterings
-from signet.operators.components import connected_pieces
+from signet.operators.components import connected_pieces, pieces_but_smallest
 from signet.operators.consensus import consensus_clustering, split_clusters
 from signet.operators.local_search import improve_clustering
 from signet.operators.lower_bound import disagreement_bound, disjoint_bad_triangles, pair_nets
@@ -100,6 +100,12 @@ def test_pieces_match_a_plain_search(spark):
     assert "self" not in got
 
 
+def test_ids_that_name_a_piece_are_not_carried_along(spark):
+    links = [(2, 1), (2, 3), (2, 3), (7, 8), (9, 9), (5, 4), (4, 6), (6, 1)]
+    got = pieces_but_smallest(spark.createDataFrame(links, "a BIGINT, b BIGINT"))
+    assert sorted(tuple(r) for r in got.collect()) == [(2, 1), (3, 1), (4, 1), (5, 1), (6, 1), (8, 7)]
+
+
 def test_clusters_are_split_where_no_positive_row_holds_them(spark, edges_of):
     edges = edges_of([(1, 2, 1.0), (2, 3, -1.0), (3, 4, 0.0), (4, 5, NAN), (6, 1, None), (6, 5, 1.0)])
     rows = [("a", v, 7) for v in (1, 2, 3, 4, 5, 5, 99)] + [("a", 6, 8), ("a", 1, 8), ("b", 1, None), ("b", 2, 1)]
