@@ -59,11 +59,11 @@ def match_pairs(pairs: DataFrame, keys: Keys = ()) -> Stored:
 
     ``pairs`` holds ``*keys, src, dst`` without repeats, smaller id first.
     """
-    left = store(pairs, "unmatched-pairs")
+    left = store(pairs, "unmatched-pairs", compression="zstd")
     parts = []
     while not left.df.isEmpty():
         parts.append(store(first_at_both_ends(left.df, keys), "matched"))
-        following = store(without_vertices(left.df, ends(parts[-1].df, keys), keys), "unmatched-pairs")
+        following = store(without_vertices(left.df, ends(parts[-1].df, keys), keys), "unmatched-pairs", compression="zstd")
         release(left)
         left = following
     if not parts:
@@ -94,11 +94,12 @@ def free_neighbours(matched: DataFrame, graph: DataFrame, free: DataFrame, keys:
 
     ``at_src`` says at which end of the pair ``x`` is.
     """
-    both_ways = graph.union(graph.select("dst", "src")).toDF("end", "x")
+    # Free vertices have few neighbours, so they are looked up before the ends of pairs.
+    both_ways = graph.select("src", "dst").union(graph.select("dst", "src")).toDF("end", "x")
+    beside_free = both_ways.join(free.select(*keys, F.col("id").alias("x")), "x")
     at_ends = matched.select(*keys, "src", "dst", F.explode(F.array(F.lit(True), F.lit(False))).alias("at_src"))
     at_ends = at_ends.withColumn("end", F.when(F.col("at_src"), F.col("src")).otherwise(F.col("dst")))
-    return at_ends.join(both_ways, "end").join(free.select(*keys, F.col("id").alias("x")), [*keys, "x"]).select(
-        *keys, "src", "dst", "at_src", "x")
+    return beside_free.join(at_ends, [*keys, "end"]).select(*keys, "src", "dst", "at_src", "x")
 
 
 def proposed_trades(near: DataFrame, turn: int, keys: Keys = ()) -> DataFrame:
@@ -169,10 +170,28 @@ def trade_up(matched: DataFrame, graph: DataFrame, free: DataFrame, keys: Keys =
     return result
 
 
-def valid_pairs(edges: DataFrame, matching: DataFrame, keys: Keys = ()) -> DataFrame:
-    """Distinct submitted pairs that are edges between different vertices: ``*keys, src, dst``."""
-    pairs = matching.select(*keys, F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    return pairs.distinct().join(simple_pairs(edges), ["src", "dst"], "left_semi").select(*keys, "src", "dst")
+def submitted_graph(edges: DataFrame, matching: DataFrame, key: str) -> DataFrame:
+    """The graph's distinct pairs with the matchings that list them: ``src, dst, listed``, null if none does."""
+    pairs = matching.where("src != dst").select(key, F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return simple_pairs(edges).join(pairs.groupBy("src", "dst").agg(F.collect_set(key).alias("listed")), ["src", "dst"], "left")
+
+
+def repaired_and_sound(edges: DataFrame, matching: DataFrame, key: str = "solution") -> tuple[DataFrame, DataFrame]:
+    """The result of :func:`repair_matchings` and the sound pairs of each submission, both as ``key, src, dst``."""
+    keys = [key]
+    graph = store(submitted_graph(edges, matching, key), "graph-pairs", compression="zstd")
+    valid = materialize(graph.df.where("listed IS NOT NULL").select(F.explode("listed").alias(key), "src", "dst"), "valid-pairs")
+    kept = match_pairs(valid, keys)
+    every = vertices(graph.df).crossJoin(matching.select(key).distinct())
+    free = store(every.join(ends(kept.df, keys), [*keys, "id"], "left_anti"), "free-vertices", compression="zstd")
+    free_pairs = graph.df.select("src", "dst").join(free.df.withColumnRenamed("id", "src"), "src").join(
+        free.df.withColumnRenamed("id", "dst"), [*keys, "dst"])
+    added = match_pairs(free_pairs.select(*keys, "src", "dst"), keys)
+    still_free = free.df.join(ends(added.df, keys), [*keys, "id"], "left_anti")
+    result = trade_up(kept.df.union(added.df), graph.df, still_free, keys)
+    for table in (graph, kept, free, added):
+        release(table)
+    return result, sound_pairs(valid, keys)
 
 
 def repair_matchings(edges: DataFrame, matching: DataFrame, key: str = "solution") -> DataFrame:
@@ -185,16 +204,4 @@ def repair_matchings(edges: DataFrame, matching: DataFrame, key: str = "solution
     valid pair gets a matching from scratch. Neither order nor repeats of rows
     change the result.
     """
-    keys = [key]
-    graph = store(simple_pairs(edges), "graph-pairs")
-    kept = match_pairs(valid_pairs(edges, matching, keys), keys)
-    every = vertices(graph.df).crossJoin(matching.select(key).distinct())
-    free = store(every.join(ends(kept.df, keys), [*keys, "id"], "left_anti"), "free-vertices")
-    free_pairs = graph.df.join(free.df.withColumnRenamed("id", "src"), "src").join(
-        free.df.withColumnRenamed("id", "dst"), [*keys, "dst"])
-    added = match_pairs(free_pairs.select(*keys, "src", "dst"), keys)
-    still_free = free.df.join(ends(added.df, keys), [*keys, "id"], "left_anti")
-    result = trade_up(kept.df.union(added.df), graph.df, still_free, keys)
-    for table in (graph, kept, free, added):
-        release(table)
-    return result
+    return repaired_and_sound(edges, matching, key)[0]

@@ -13,7 +13,7 @@ from signet.operators.components import connected_pieces, pieces_but_smallest
 from signet.operators.consensus import consensus_clustering, split_clusters
 from signet.operators.local_search import improve_clustering
 from signet.operators.lower_bound import disagreement_bound, disjoint_bad_triangles, pair_nets
-from signet.operators.matching import maximal_matching, repair_matchings
+from signet.operators.matching import maximal_matching, repair_matchings, repaired_and_sound, submitted_graph
 from signet.operators.verify import verify_matching
 from signet.plans import improvement_queries as jobs
 
@@ -219,3 +219,13 @@ def test_repair_trades_single_pairs_of_paths_for_two(spark, edges_of):
     triangle = edges_of([(1, 2), (2, 3), (3, 1)])
     assert repair_matchings(triangle, got.limit(0)).count() == 0
     assert repair_matchings(edges_of([]), got).count() == 0
+
+
+def test_one_pass_over_the_graph_finds_the_submitted_pairs(spark, edges_of):
+    edges = edges_of([(1, 2, 1.0), (2, 1, -1.0), (2, 3, 1.0), (4, 4, 1.0), (5, 6, NAN)])
+    listed = [("a", 2, 1), ("a", 1, 2), ("a", 3, 2), ("b", 2, 1), ("b", 6, 5), ("b", 4, 4), ("b", 7, 8)]
+    submitted = spark.createDataFrame(listed, "solution STRING, src BIGINT, dst BIGINT")
+    marked = {(r["src"], r["dst"]): sorted(r["listed"] or []) for r in submitted_graph(edges, submitted, "solution").collect()}
+    assert marked == {(1, 2): ["a", "b"], (2, 3): ["a"], (5, 6): ["b"]}
+    _, sound = repaired_and_sound(edges, submitted)
+    assert sorted(tuple(r) for r in sound.collect()) == [("b", 1, 2), ("b", 5, 6)]
