@@ -51,7 +51,7 @@ DEFAULT_TRIALS = 5
 #: A source with this share of all pairs has its gains counted in several tasks, by label.
 HEAVY_SHARE = 0.01
 HEAVY_PARTS = 64
-#: A round's rows are dealt so that a task counts the gains of about this many.
+#: Rows are dealt so that a task counts the gains, or the signs, of about this many.
 ROWS_A_TASK = 500_000
 
 
@@ -62,6 +62,17 @@ def _trial_column(seeds: list[int]):
     ).alias("t")
 
 
+def dealt(rows: DataFrame, tasks: int, *columns: str) -> DataFrame:
+    """Rows with equal ``columns`` brought together in at least that many tasks.
+
+    A given number of tasks isn't merged to fewer later, so the memory of a task
+    doesn't grow with the input.
+    """
+    spark = rows.sparkSession
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(tasks, usual), *columns)
+
+
 def sign_counts(edges: DataFrame) -> DataFrame:
     """Rows per directed pair by sign: ``src, dst, n_pos, n_neg, n_zero, n_nan``.
 
@@ -160,9 +171,7 @@ def cluster_gains(labelled: DataFrame, spread: Spread = Spread()) -> DataFrame:
         part = F.pmod(F.xxhash64("dst_cluster"), F.lit(HEAVY_PARTS))
         labelled = labelled.withColumn("part", F.when(F.col("src_cluster").isin(*spread.heavy), part).otherwise(0))
         place.append("part")
-    usual = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = labelled.repartition(*([spread.tasks] if spread.tasks > usual else []), *place)
-    return dealt.groupBy("trial", *place, "dst_cluster").agg(F.sum("gain").alias("gain"))
+    return dealt(labelled, spread.tasks, *place).groupBy("trial", *place, "dst_cluster").agg(F.sum("gain").alias("gain"))
 
 
 _TWO_64 = Decimal(2**64)
@@ -322,7 +331,9 @@ def run_rounds(
     Returns ``(labels, pairs)``: the stored final ``trial, id, cluster_id``
     table and the stored pair counts; the caller releases them when done.
     """
-    pairs = store(bucketed_pairs(sign_counts(checked_edges(edges)), seeds, alpha), "pair-counts", compression="zstd")
+    # Most pairs have one row, so counting them before they meet would fill memory for little.
+    rows = dealt(checked_edges(edges), 1 + edges.count() // ROWS_A_TASK, "src", "dst")
+    pairs = store(bucketed_pairs(sign_counts(rows), seeds, alpha), "pair-counts", compression="zstd")
     verts = vertex_set(pairs.df) if verts is None else verts.select("id").distinct()
     state = rounds_from_state(
         lambda b: active_pairs(pairs.df, b),

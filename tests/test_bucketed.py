@@ -7,6 +7,8 @@ from fractions import Fraction
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from signet.operators import bucketed, metrics
 from signet.plans.order_graphs import copurchase
 
@@ -219,3 +221,10 @@ def test_rows_of_a_heavy_source_are_dealt_by_label(spark, edges_of):
     assert parts > 10
     moves = [bucketed.best_moves(bucketed.cluster_gains(labelled, s)) for s in (spread, bucketed.Spread(tasks=9))]
     assert sorted(map(tuple, moves[0].collect())) == sorted(map(tuple, moves[1].collect()))
+
+
+def test_small_rows_are_not_gathered_in_fewer_tasks_than_asked(spark, edges_of):
+    pairs = bucketed.sign_counts(edges_of([(i, i + 1) for i in range(300)]))
+    labelled = pairs.selectExpr("0 AS trial", "src AS src_cluster", "n_pos AS gain", "dst AS dst_cluster")
+    gains = bucketed.cluster_gains(labelled, bucketed.Spread(tasks=3))
+    assert gains.select(F.spark_partition_id()).distinct().count() >= 3
