@@ -228,3 +228,10 @@ def test_small_rows_are_not_gathered_in_fewer_tasks_than_asked(spark, edges_of):
     labelled = pairs.selectExpr("0 AS trial", "src AS src_cluster", "n_pos AS gain", "dst AS dst_cluster")
     gains = bucketed.cluster_gains(labelled, bucketed.Spread(tasks=3))
     assert gains.select(F.spark_partition_id()).distinct().count() >= 3
+
+
+def test_the_cost_of_the_kept_trial_is_known_without_another_pass(spark, edges_of):
+    edges = edges_of(MIXED)
+    run = bucketed.run_bucketed_trials(edges, trials=2)
+    assert run.best_cost() == metrics.edge_disagreements(edges, run.clustering()).first()["cost"]
+    assert bucketed.run_bucketed_trials(edges_of([]), trials=2).best_cost() == 0

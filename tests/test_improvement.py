@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from signet.operators.compare import compare_clusterings
 from signet.operators.components import connected_pieces, pieces_but_smallest
 from signet.operators.consensus import consensus_clustering, split_clusters
-from signet.operators.local_search import improve_clustering
+from signet.operators.local_search import held_back, improve_clustering, pair_weights, wanted_moves
 from signet.operators.lower_bound import disagreement_bound, disjoint_bad_triangles, pair_nets
 from signet.operators.matching import maximal_matching, repair_matchings, repaired_and_sound, submitted_graph
 from signet.operators.verify import verify_matching
@@ -62,6 +62,15 @@ def test_swapping_neighbours_do_not_block_each_other(spark, edges_of):
     assert as_dict(improve_clustering(edges_of([]), given.limit(0))) == {}
 
 
+def test_every_vertex_is_looked_at_unless_some_are_named(spark, edges_of):
+    pairs = pair_weights(edges_of([(1, 2), (2, 3), (3, 1), (4, 1, -1.0)]))
+    labels = spark.createDataFrame([(v, (v, 0)) for v in (1, 2, 3, 4)], "id BIGINT, label STRUCT<owner: BIGINT, made: INT>")
+    moves = wanted_moves(pairs, None, labels, 1)
+    assert {r["id"] for r in moves.collect()} == {1, 2, 3}
+    assert {r["id"] for r in wanted_moves(pairs, labels.where("id = 2"), labels, 1).collect()} == {2}
+    assert {r["id"] for r in held_back(pairs, moves, 1).collect()} < {1, 2, 3}
+
+
 @pytest.mark.parametrize("seed,n,m,hub", [(1, 40, 60, False), (2, 80, 300, True), (3, 5, 0, False)])
 def test_matching_is_valid_and_maximal(spark, edges_of, seed, n, m, hub):
     rows = graph(seed, n, m, hub)
