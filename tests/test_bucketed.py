@@ -235,3 +235,16 @@ def test_the_cost_of_the_kept_trial_is_known_without_another_pass(spark, edges_o
     run = bucketed.run_bucketed_trials(edges, trials=2)
     assert run.best_cost() == metrics.edge_disagreements(edges, run.clustering()).first()["cost"]
     assert bucketed.run_bucketed_trials(edges_of([]), trials=2).best_cost() == 0
+
+
+def test_rows_of_a_hub_are_in_many_tasks_and_stay_there(spark, edges_of):
+    edges = edges_of([(i, 0) for i in range(1, 300)] + [(i, i + 1) for i in range(1, 300)])
+    pairs = bucketed.pairs_of(edges, [42])
+    assert pairs.spread.hubs == (0,)
+    placed = pairs.df.withColumn("task", F.spark_partition_id())
+    assert placed.where("dst = 0").select("task").distinct().count() > 1
+    labels = spark.range(0, 301).selectExpr("0 AS trial", "id", "id % 7 AS cluster_id")
+    found = bucketed.with_labels(placed, "dst", "src", labels, 1, pairs.spread.pair_tasks, pairs.spread.hubs)
+    assert found.where("dst_c0 = dst % 7").count() == 598
+    assert found.where(F.spark_partition_id() != F.col("task")).count() == 0
+    pairs.release()
