@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signet.operators import bucketed, graph, metrics, pivot
 from signet.plans.bucketed_sql import POSITIVE, bucketed_ctes, trial_costs_select
 from signet.plans.tables import read_table, signed_edges, unsigned_edges
-from signet.session import scratch_path
+from signet.session import materialize, scratch_path
 from signet.sources.parse import read_clustering
 from signet.sources.sinks import write_clustering
 
@@ -82,17 +82,17 @@ def pivot_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pivot.pivot_clustering(signed_edges(spark, tables_dir), seed=42)
 
 
-def _report(edges: DataFrame, clustering: DataFrame) -> DataFrame:
-    return metrics.clustering_summary(edges, clustering)
-
-
 def algorithm_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bucketed best-of-five against pivot: ``method, n_clusters, largest,
     listed_cost, quality, complete_cost``."""
     e = signed_edges(spark, tables_dir)
     cols = ["n_clusters", "largest", "listed_cost", "quality", "complete_cost"]
-    b = bucketed.run_bucketed_trials(e).summary(e).select(F.lit("bucketed").alias("method"), *cols)
-    p = _report(e, pivot.pivot_clustering(e)).select(F.lit("pivot").alias("method"), *cols)
+    run = bucketed.run_bucketed_trials(e, keep_pairs=True)
+    b = run.summary(e).select(F.lit("bucketed").alias("method"), *cols)
+    by_pivots = pivot.pivot_clustering(e)
+    totals = materialize(run.pairs.totals(by_pivots), "pivot-totals")
+    run.pairs.release()
+    p = metrics.clustering_summary(e, by_pivots, totals=totals).select(F.lit("pivot").alias("method"), *cols)
     return b.unionByName(p)
 
 

@@ -248,3 +248,11 @@ def test_rows_of_a_hub_are_in_many_tasks_and_stay_there(spark, edges_of):
     assert found.where("dst_c0 = dst % 7").count() == 598
     assert found.where(F.spark_partition_id() != F.col("task")).count() == 0
     pairs.release()
+
+
+def test_kept_pairs_score_any_clustering(spark, edges_of):
+    edges = edges_of(MIXED)
+    run = bucketed.run_bucketed_trials(edges, trials=2, keep_pairs=True)
+    clustering = run.clustering().selectExpr("id", "id % 3 AS cluster_id")
+    assert run.pairs.totals(clustering).collect() == metrics.edge_agreement_totals(edges, clustering).collect()
+    run.pairs.release()
