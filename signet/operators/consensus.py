@@ -6,26 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signet.functions.columns import is_positive
+from signet.operators.bucketed import pairs_of
 from signet.operators.components import pieces_but_smallest
 from signet.operators.matching import simple_pairs
 from signet.session import release, store
 
 
-def consensus_clustering(edges: DataFrame, labels: DataFrame, trials: int) -> DataFrame:
+def consensus_clustering(edges: DataFrame, labels: DataFrame, trials: int, together: DataFrame | None = None) -> DataFrame:
     """Clusters held together by edges whose ends share a label in most trials: ``id, cluster_id``.
 
     ``labels`` has ``trial, id, cluster_id`` for trials ``0 .. trials - 1`` and
     every vertex. A cluster is named by its smallest id; a vertex that no such
-    edge ties to another one stays alone.
+    edge ties to another one stays alone. ``together`` are the pairs whose ends
+    share a label in some trial, if they are known already.
     """
-    wide = labels.groupBy("id").agg(F.array(*(
-        F.max(F.when(F.col("trial") == t, F.col("cluster_id"))) for t in range(trials))).alias("labels"))
-    ends = [wide.select(F.col("id").alias(end), F.col("labels").alias(f"{end}_labels")) for end in ("src", "dst")]
-    alike = F.aggregate(
-        F.zip_with("src_labels", "dst_labels", lambda a, b: F.when(a == b, 1).otherwise(0)), F.lit(0), lambda n, x: n + x)
-    ties = simple_pairs(edges).join(ends[0], "src").join(ends[1], "dst").where(2 * alike > trials)
+    pairs = pairs_of(edges) if together is None else None
+    if pairs:
+        together = pairs.together(labels, trials)
+    alike = sum((F.col(f"same_{t}").cast("int") for t in range(trials)), F.lit(0))
+    ties = together.where((F.col("src") != F.col("dst")) & (2 * alike > trials))
     pieces = pieces_but_smallest(ties.select(F.col("src").alias("a"), F.col("dst").alias("b")))
-    return wide.select("id").join(pieces, "id", "left").select("id", F.coalesce("piece", "id").alias("cluster_id"))
+    if pairs:
+        pairs.release()
+    return labels.where("trial = 0").select("id").join(pieces, "id", "left").select(
+        "id", F.coalesce("piece", "id").alias("cluster_id"))
 
 
 def split_clusters(edges: DataFrame, rows: DataFrame) -> DataFrame:
